@@ -76,16 +76,21 @@ def publish_incremental(
     state_root: str,
     work: str,
     run_ts=DEFAULT_RUN_TS,
+    version: int | None = None,
 ) -> DataFrame:
     """Publish the changes of ``items`` against ``state``; returns ``(cnpj, change)``.
 
+    The next state is saved as ``version`` when given, else as the next version number.
     Raises (leaving the saved state untouched) when any document write fails."""
     fixed_path = f"{work.rstrip('/')}/change_set"
     change_set(items, state).write.mode("overwrite").parquet(fixed_path)
     fixed = spark.read.parquet(fixed_path)
     keyed_store.assert_all_written(keyed_store.write_keyed_json(fixed, store))
     next_state = chg.upsert_fingerprints(state, fixed.select("cnpj", "hash", "change"), run_ts)
-    state_store.save_state(next_state, state_root)
+    if version is None:
+        state_store.save_state(next_state, state_root)
+    else:
+        state_store.save_state_version(next_state, state_root, version)
     return fixed.select("cnpj", "change")
 
 

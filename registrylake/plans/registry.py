@@ -204,3 +204,19 @@ def materialize_models(spark: SparkSession, root: str, out: str | None = None) -
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "model string, rows bigint")
+
+
+# ------------------------------------------------------------------------ risk model
+
+
+def closure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Closure probability of every active establishment, with the model's held-out ROC
+    AUC on each row."""
+    from registrylake.operators import risk
+
+    st = models.Staged(spark, root)
+    features = risk.closure_features(
+        st.establishments(), st.companies(), st.activities(), st.municipalities(), st.tax_regime(), st.ownership()
+    )
+    scored, auc = risk.closure_risk(features)
+    return scored.withColumn("holdout_auc", F.lit(auc))
