@@ -37,8 +37,9 @@ def cents(amount: Column) -> Column:
 
 
 def mean_of(amount_sum: Column, n: Column) -> Column:
-    """Unrounded mean as double from an exact sum and a count; NULL when empty."""
-    return F.when(n > 0, (amount_sum.cast("decimal(38,6)") / n.cast("decimal(38,0)"))).cast("double")
+    """Unrounded mean as double from an exact sum and a count; NULL when empty. The sum
+    stays exact until this single division."""
+    return F.when(n > 0, amount_sum.cast("double") / n.cast("double"))
 
 
 # ------------------------------------------------------------------------ company scores
