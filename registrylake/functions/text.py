@@ -8,9 +8,16 @@ from pyspark.sql import types as T
 
 from registrylake.functions.keys import col_
 
-# Any run of Unicode whitespace or separator characters: spaces, tabs, line breaks,
-# no-break spaces and the other Unicode space separators.
-_WS_RUN = r"(?U)[\s\p{Z}]+"
+# Unicode whitespace and separator characters (the Unicode White_Space set, which
+# already holds every space separator), less the plain space: tab, line feed, vertical
+# tab, form feed, carriage return, next line, no-break space, ogham space mark, en quad
+# through hair space, line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+_WS_OTHER = (
+    "\t\n\x0b\x0c\r\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def clean_upper(c) -> Column:
@@ -26,9 +33,14 @@ def clean_lower(c) -> Column:
 
 def collapse_whitespace(c) -> Column:
     """Each maximal run of Unicode whitespace becomes one space; outer whitespace goes.
-    NULL stays NULL and '' stays ''."""
-    collapsed = F.regexp_replace(col_(c), _WS_RUN, " ")
-    return F.regexp_replace(collapsed, r"^ | \z", "")
+    NULL stays NULL and '' stays ''.
+
+    Every whitespace character is first mapped to a plain space with a character
+    translation; only values that then hold a double space pay for a regular expression.
+    """
+    spaced = F.translate(col_(c), _WS_OTHER, " " * len(_WS_OTHER))
+    single = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.trim(single)
 
 
 def normalize_strings(c: Column, data_type: T.DataType) -> Column:

@@ -178,10 +178,41 @@ def document_records(tables: dict[str, DataFrame], partners: DataFrame | None =
     )
 
 
-def canonical(records: DataFrame) -> DataFrame:
-    """Whitespace-normalise every text value of the document, keeping its shape."""
-    doc_type = records.schema["doc"].dataType
-    return records.withColumn("doc", text.normalize_strings(F.col("doc"), doc_type))
+def canonical(records: DataFrame, normalised: Iterable[str] = ()) -> DataFrame:
+    """Whitespace-normalise every text value of the document, keeping its shape.
+
+    Top-level fields named in ``normalised`` are already canonical and are kept as they
+    are. The document struct is never NULL, so it is rebuilt field by field, which lets
+    the optimizer fold each field back into the flat projection it came from.
+    """
+    skip = set(normalised)
+    doc = F.col("doc")
+    fields = [
+        (doc.getField(f.name) if f.name in skip else text.normalize_strings(doc.getField(f.name), f.dataType))
+        .alias(f.name)
+        for f in records.schema["doc"].dataType.fields
+    ]
+    return records.withColumn("doc", F.struct(*fields))
+
+
+def canonical_partners(partners: DataFrame) -> DataFrame:
+    """Nested partner lists with every text value whitespace-normalised, list order kept.
+
+    A company's list is repeated in the document of each of its establishments; doing
+    this once per company, before the join, spares that repeated work."""
+    qsa_type = partners.schema["qsa"].dataType
+    return partners.withColumn("qsa", text.normalize_strings(F.col("qsa"), qsa_type))
+
+
+def canonical_documents(tables: dict[str, DataFrame], partners: DataFrame | None = None) -> DataFrame:
+    """``(cnpj_basico, doc)``: every establishment's document in canonical form.
+
+    Equal to ``canonical(document_records(tables, partners))``; the partner lists are
+    normalised per company (the raw, sorted lists of :func:`nest_partners`) and every
+    other field per establishment row."""
+    if partners is None:
+        partners = nest_partners(tables["socio"], tables["qualificacao"])
+    return canonical(document_records(tables, canonical_partners(partners)), normalised=("QSA",))
 
 
 def to_compact_json(doc: Column) -> Column:
@@ -194,21 +225,26 @@ def fingerprint(json_text: Column) -> Column:
     return F.substring(F.md5(json_text), 1, 16)
 
 
-def publishable(records: DataFrame) -> DataFrame:
-    """``(cnpj, cnpj_prefix, json, hash)`` in canonical form: whitespace-normalised values
-    serialised compactly, fingerprinted."""
-    c = canonical(records)
+def serialise(canonical_records: DataFrame) -> DataFrame:
+    """``(cnpj, cnpj_prefix, json, hash)`` of canonical documents: serialised compactly,
+    fingerprinted."""
     js = to_compact_json(F.col("doc"))
-    return c.select(
+    return canonical_records.select(
         F.col("doc.cnpj").alias("cnpj"),
         keys.key_prefix("cnpj_basico").alias("cnpj_prefix"),
         js.alias("json"),
     ).withColumn("hash", fingerprint(F.col("json")))
 
 
-def build_documents(tables: dict[str, DataFrame]) -> DataFrame:
+def publishable(records: DataFrame) -> DataFrame:
+    """``(cnpj, cnpj_prefix, json, hash)`` in canonical form: whitespace-normalised values
+    serialised compactly, fingerprinted."""
+    return serialise(canonical(records))
+
+
+def build_documents(tables: dict[str, DataFrame], partners: DataFrame | None = None) -> DataFrame:
     """Every establishment's canonical document with key, prefix and fingerprint."""
-    return publishable(document_records(tables))
+    return serialise(canonical_documents(tables, partners))
 
 
 # ------------------------------------------------------------------- prefix restriction

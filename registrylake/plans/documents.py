@@ -72,7 +72,7 @@ def lookup_documents(spark: SparkSession, root: str, keys: DataFrame | None = No
 
 
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
-    records = docs.canonical(docs.document_records(_tables(spark, root)))
+    records = docs.canonical_documents(_tables(spark, root))
     return docs.flatten_documents(records)
 
 

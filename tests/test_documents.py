@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,24 @@ def test_normalize_whitespace_frame(spark):
     row = documents.normalize_whitespace(t).collect()[0]
     assert row["cnpj_basico"] == "1" and row["nome_socio"] == "ANA MARIA" and row["cnpj_cpf_socio"] == ""
     assert row["faixa_etaria"] is None
+
+
+def test_canonical_partner_lists_before_join_equal_normalising_whole_documents(spark):
+    # Partner names that differ only in whitespace sort by their raw text, and the
+    # canonical list keeps that order; normalising lists per company must match
+    # normalising each finished document.
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = read_tables(spark, root, jobs.DOCUMENT_TABLES)
+    soc = frame(spark, "socio", [
+        {"cnpj_basico": "12345678", "nome_socio": "  ANA\tSILVA", "identificador_socio": "2"},
+        {"cnpj_basico": "12345678", "nome_socio": "ANA SILVA ", "identificador_socio": "2"},
+        {"cnpj_basico": "12345678", "nome_socio": " BRUNO", "identificador_socio": "1"},
+    ])
+    est = frame(spark, "estabelecimento", [est_row(), est_row(cnpj_ordem="0002", nome_fantasia=" LOJA  2 ")])
+    hand = tables(spark, [], soc=[])
+    hand["socio"], hand["estabelecimento"] = soc, est
+    for case in (t, hand):
+        per_company = documents.build_documents(case)
+        per_document = documents.publishable(documents.document_records(case))
+        assert per_company.exceptAll(per_document).count() == 0
+        assert per_document.exceptAll(per_company).count() == 0

@@ -63,6 +63,18 @@ def test_collapse_whitespace_unicode(spark):
     assert again == got
 
 
+def test_collapse_whitespace_covers_every_unicode_space(spark):
+    # Each code point of the basic plane between two letters: the collapse must turn it
+    # into one space exactly when Java's Unicode whitespace-or-separator class matches it.
+    points = spark.range(0, 0x10000).filter(~F.col("id").between(0xD800, 0xDFFF))
+    ch = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    probe = points.select("id", F.concat(F.lit("a"), ch, ch, F.lit("b")).alias("v"), ch.alias("c"))
+    wrong = probe.filter(
+        (text.collapse_whitespace("v") == "a b") != F.col("c").rlike(r"^(?U)[\s\p{Z}]$")
+    )
+    assert wrong.count() == 0
+
+
 def test_clean_upper_trims_spaces_only(spark):
     df = one_col(spark, ["  ana  ", "\tana "])
     got = [r[0] for r in df.select(text.clean_upper("v")).collect()]
