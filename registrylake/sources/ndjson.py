@@ -13,11 +13,15 @@ from registrylake.functions import keys, text
 def write_ndjson(items: DataFrame, path: str) -> None:
     """Write ``json`` lines into one folder per ``cnpj_prefix`` (``cnpj_prefix=07/...``).
 
-    Rows are hash-partitioned by prefix first so each prefix folder gets few, large files
-    instead of one small file per task."""
+    Rows are range-partitioned on prefix and key (``cnpj`` when present), so each task
+    covers one contiguous key range: a task writes into one or two prefix folders rather
+    than one small file into every folder, and a prefix that holds a large share of the
+    rows is spread over many tasks instead of landing in one."""
+    order = [PREFIX_COLUMN] + (["cnpj"] if "cnpj" in items.columns else [])
     (
-        items.select(F.col("json").alias("value"), PREFIX_COLUMN)
-        .repartition(PREFIX_COLUMN)
+        items.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(F.col("json").alias("value"), PREFIX_COLUMN)
         .write.mode("overwrite")
         .option("compression", "none")
         .partitionBy(PREFIX_COLUMN)
