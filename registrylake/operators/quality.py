@@ -43,7 +43,7 @@ def key_tests(raw: dict[str, DataFrame]) -> list[tuple[str, str, str, DataFrame]
     )
     tests: list[tuple[str, str, str, DataFrame]] = []
     for t in ("empresa", "estabelecimento", "socio", "simples"):
-        tests.append(("not_null", t, "cnpj_basico", not_null_failures(raw[t].select("cnpj_basico"), "cnpj_basico")))
+        tests.append(("not_null", t, "cnpj_basico", not_null_failures(raw[t], "cnpj_basico")))
     tests.append(("unique", "empresa", "cnpj_basico", unique_failures(raw["empresa"].select("cnpj_basico"), "cnpj_basico")))
     for t in ("cnae", "municipio", "natureza", "qualificacao", "motivo", "pais"):
         tests.append(("not_null", t, "codigo", not_null_failures(raw[t], "codigo")))
@@ -60,24 +60,103 @@ def test_name(test: str, table: str, column: str) -> str:
     return f"{test}_{table}_{column}"
 
 
-def quality_report(raw: dict[str, DataFrame], store: str | None = None) -> DataFrame:
-    """One row per key test with its failure count: not-null counts failing rows, unique
-    counts distinct repeated values. When ``store`` is given, each test's failing rows are
-    written under ``<store>/<test_name>``."""
-    parts = []
-    for test, table, column, failing in key_tests(raw):
-        name = test_name(test, table, column)
-        if store is not None:
-            failing.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}")
-        parts.append(
-            failing.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(name).alias("test_name"), F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures",
+def _rows(source: DataFrame, tests: list[tuple[str, str, str, F.Column]]) -> DataFrame:
+    """Report rows ``(test_name, table_name, column_name, test, failures)`` from one
+    single-row aggregate ``source``; each test's count is a column expression over it."""
+    return source.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(test_name(test, table, column)).alias("test_name"), F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                F.coalesce(count, F.lit(0)).cast("bigint").alias("failures"),
             )
+            for test, table, column, count in tests
+        ]))
+    )
+
+
+def _key_profile(df: DataFrame, column: str) -> DataFrame:
+    """Rows per distinct value of ``column`` (the NULL value included) -- a partial
+    aggregate, so only one record per value and task is shuffled."""
+    return df.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def key_test_counts(raw: dict[str, DataFrame]) -> DataFrame:
+    """Failure counts of the twenty key tests, each table read once: a table's not-null
+    and unique tests (raw and staged) come from one aggregate over its key column."""
+    k, n = F.col("_k"), F.col("_n")
+    parts = []
+    emp = _key_profile(raw["empresa"], "cnpj_basico").agg(
+        F.sum(F.when(k.isNull(), n)).alias("nulls"),
+        F.count_if(k.isNotNull() & (n > 1)).alias("repeated"),
+        F.sum(F.when(k.isNull() & keys.valid_company_key(k), n)).alias("stg_nulls"),
+        F.count_if(k.isNotNull() & keys.valid_company_key(k) & (n > 1)).alias("stg_repeated"),
+    )
+    est = raw["estabelecimento"].agg(
+        F.count_if(F.col("cnpj_basico").isNull()).alias("nulls"),
+        F.count_if(keys.valid_establishment_key() & keys.full_key().isNull()).alias("stg_nulls"),
+    )
+    parts.append(_rows(emp, [("not_null", "empresa", "cnpj_basico", F.col("nulls"))]))
+    parts.append(_rows(est, [("not_null", "estabelecimento", "cnpj_basico", F.col("nulls"))]))
+    for t in ("socio", "simples"):
+        nulls = raw[t].agg(F.count_if(F.col("cnpj_basico").isNull()).alias("nulls"))
+        parts.append(_rows(nulls, [("not_null", t, "cnpj_basico", F.col("nulls"))]))
+    parts.append(_rows(emp, [("unique", "empresa", "cnpj_basico", F.col("repeated"))]))
+    for t in ("cnae", "municipio", "natureza", "qualificacao", "motivo", "pais"):
+        codes = _key_profile(raw[t], "codigo").agg(
+            F.sum(F.when(k.isNull(), n)).alias("nulls"), F.count_if(k.isNotNull() & (n > 1)).alias("repeated")
         )
+        parts.append(_rows(codes, [
+            ("not_null", t, "codigo", F.col("nulls")), ("unique", t, "codigo", F.col("repeated")),
+        ]))
+    parts.append(_rows(emp, [
+        ("not_null", "stg_empresas", "cnpj_basico", F.col("stg_nulls")),
+        ("unique", "stg_empresas", "cnpj_basico", F.col("stg_repeated")),
+    ]))
+    parts.append(_rows(est, [("not_null", "stg_estabelecimentos", "cnpj_completo", F.col("stg_nulls"))]))
+    return _union(parts)
+
+
+def failing_rows(raw: dict[str, DataFrame]) -> DataFrame:
+    """``(test_name, failing_row, occurrences)`` of every key test in one frame: the
+    failing row as JSON (NULL fields written) -- the whole row for a not-null test, the
+    repeated value for a unique test with its number of occurrences."""
+    parts = []
+    for test, table, column, failing in key_tests(raw):
+        fields = [c for c in failing.columns if c != "occurrences"]
+        occurrences = F.col("occurrences") if test == "unique" else F.lit(1).cast("bigint")
+        parts.append(failing.select(
+            F.lit(test_name(test, table, column)).alias("test_name"),
+            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("failing_row"),
+            occurrences.alias("occurrences"),
+        ))
     return _union(parts)
 
 
+def quality_report(raw: dict[str, DataFrame], store: str | None = None) -> DataFrame:
+    """One row per key test with its failure count: not-null counts failing rows, unique
+    counts distinct repeated values.
+
+    When ``store`` is given, the failing rows of all tests are written in one job under
+    ``<store>/test_name=<test_name>``, and the counts are read back from those stored rows
+    (one per failing row or repeated value), so the raw tables are not scanned a second
+    time. Without a store every table is read once by :func:`key_test_counts`."""
+    if store is None:
+        return key_test_counts(raw)
+    spark = raw["empresa"].sparkSession
+    failing_rows(raw).write.mode("overwrite").partitionBy("test_name").parquet(store)
+    stored = spark.read.schema("failing_row string, occurrences bigint, test_name string").parquet(store)
+    counts = stored.groupBy("test_name").agg(F.count(F.lit(1)).alias("_failures"))
+    tests = spark.createDataFrame(
+        [(test_name(test, table, column), table, column, test) for test, table, column, _ in key_tests(raw)],
+        "test_name string, table_name string, column_name string, test string",
+    )
+    return tests.join(counts, "test_name", "left").select(
+        "test_name", "table_name", "column_name", "test",
+        F.coalesce(F.col("_failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
 def _orphans(name: str, refs: DataFrame, target: DataFrame) -> DataFrame:
     """``(check_name, refs, orphans)`` for reference values ``ref`` against target keys
     ``key``; targets are de-duplicated first so repeated keys never multiply references."""

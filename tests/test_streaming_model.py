@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from registrylake import schemas
 from registrylake.operators import quality, risk, staging
 from registrylake.sources import state
-from registrylake.sources.snapshot import read_table
+from registrylake.sources.snapshot import read_table, read_tables
 from registrylake.streaming import jobs
 
 
@@ -107,4 +107,17 @@ def test_quality_report_counts(spark, scratch):
     assert got["not_null_stg_estabelecimentos_cnpj_completo"] == 0  # the NULL part fails the key rule first
     assert got["not_null_simples_cnpj_basico"] == 1 and got["not_null_socio_cnpj_basico"] == 0
     assert got["unique_cnae_codigo"] == 1 and got["not_null_pais_codigo"] == 1
-    assert spark.read.parquet(os.path.join(store, "unique_empresa_cnpj_basico")).count() == 2
+    stored = spark.read.parquet(os.path.join(store, "test_name=unique_empresa_cnpj_basico")).collect()
+    assert sorted((r["failing_row"], r["occurrences"]) for r in stored) == [
+        ('{"cnpj_basico":"1234567"}', 2), ('{"cnpj_basico":"12345678"}', 3),
+    ]
+    assert spark.read.parquet(os.path.join(store, "test_name=not_null_simples_cnpj_basico")).count() == 1
+    # the one-pass counts without a store agree test by test
+    one_pass = {r["test_name"]: r["failures"] for r in quality.quality_report(raw).collect()}
+    assert one_pass == got
+
+
+def test_quality_report_one_pass_equals_stored_on_odd_tables(spark, scratch):
+    raw = read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), schemas.RAW_TABLES)
+    stored = quality.quality_report(raw, os.path.join(scratch, "failures")).collect()
+    assert sorted(quality.quality_report(raw).collect()) == sorted(stored)
