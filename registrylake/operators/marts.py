@@ -508,3 +508,41 @@ def tech_share_by_state(dimension: DataFrame, min_size: int = 1000) -> DataFrame
         codes.percent(F.col("empresas_tech"), F.col("total_empresas")).alias("percentual_tech"),
         mean_of(F.col("_cap"), F.col("_n_cap")).alias("capital_medio"),
     ).orderBy(F.col("percentual_tech").desc_nulls_last(), F.col("uf").asc_nulls_last())
+
+
+def partner_turnover(partners: DataFrame, profile: DataFrame) -> DataFrame:
+    """Partners entering active companies per entry year, company size and sector.
+
+    Staged partner rows with an entry date are first counted per (company, entry year) --
+    a partial aggregate, so a company with a huge partner list becomes one record per task
+    -- and then joined to the distinct ``(company, size, sector)`` rows of the active
+    companies in the profile. A company whose head-office rows disagree on size or sector
+    counts once in each of its groups; repeated partner rows count each time.
+    """
+    t = F.col("tipo_socio")
+    entries = (
+        partners.filter(F.col("data_entrada_sociedade").isNotNull())
+        .groupBy("cnpj_basico", F.year("data_entrada_sociedade").alias("ano_entrada"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(t == "PESSOA_FISICA").alias("_pf"),
+            F.count_if(t == "PESSOA_JURIDICA").alias("_pj"),
+            F.count_if(t == "ESTRANGEIRO").alias("_est"),
+        )
+    )
+    companies = (
+        profile.filter(F.col("is_empresa_ativa"))
+        .select("cnpj_basico", "porte_empresa_desc", "setor_economico")
+        .distinct()
+    )
+    return (
+        entries.join(companies, "cnpj_basico")
+        .groupBy("ano_entrada", "porte_empresa_desc", "setor_economico")
+        .agg(
+            F.sum("_n").alias("socios_entrantes"),
+            F.sum("_pf").alias("pessoas_fisicas"),
+            F.sum("_pj").alias("pessoas_juridicas"),
+            F.sum("_est").alias("estrangeiros"),
+            F.count(F.lit(1)).alias("empresas"),
+        )
+    )

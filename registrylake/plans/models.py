@@ -171,6 +171,12 @@ def national_vs_regional(spark: SparkSession, root: str) -> DataFrame:
     return marts.national_vs_regional(marts.kpi_dashboard(_cohorts(spark, root)))
 
 
+def partner_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Partners entering active companies per year, company size and sector."""
+    st = Staged(spark, root)
+    return marts.partner_turnover(st.partners(), st.profile())
+
+
 def tech_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     st = Staged(spark, root)
     return marts.tech_share_by_state(profile.company_dimension(st.profile(), st.ownership()))
