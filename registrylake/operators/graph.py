@@ -62,7 +62,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(own).distinct()
 
 
+def _summary(edges: DataFrame):
+    """Row count and an order-free sum of 64-bit row hashes: one scan, no shuffle."""
+    return edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h"),
+    ).first()
+
+
 def _same(x: DataFrame, y: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal. Different summaries prove a change
+    without a shuffle (most rounds); equal summaries are confirmed exactly."""
+    if _summary(x) != _summary(y):
+        return False
     return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
 
 
@@ -105,7 +117,10 @@ def ultimate_owners(socio: DataFrame, max_depth: int = 10_000) -> DataFrame:
         .select(F.col("owned").alias("cnpj_basico"), F.col("owner").alias("owner_basico"), F.lit(1).alias("depth"))
         .checkpoint()
     )
-    visited = frontier
+    # Pairs found so far are the union of the checkpointed levels: each level is written
+    # once, and the union is compacted into one checkpoint every few levels so the plan
+    # stays small on long chains.
+    levels = [frontier]
     depth = 1
     while not frontier.isEmpty():
         if depth >= max_depth:
@@ -117,12 +132,24 @@ def ultimate_owners(socio: DataFrame, max_depth: int = 10_000) -> DataFrame:
             .distinct()
         )
         frontier = (
-            step.join(visited, ["cnpj_basico", "owner_basico"], "left_anti")
+            step.join(_union_all(levels), ["cnpj_basico", "owner_basico"], "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
-        visited = visited.unionByName(frontier).checkpoint()
-    return visited.select("cnpj_basico", "owner_basico", F.col("depth").cast("int"))
+        levels.append(frontier)
+        if len(levels) > _COMPACT_LEVELS:
+            levels = [_union_all(levels).checkpoint()]
+    return _union_all(levels).select("cnpj_basico", "owner_basico", F.col("depth").cast("int"))
+
+
+_COMPACT_LEVELS = 16
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def partner_identities(socio: DataFrame) -> DataFrame:

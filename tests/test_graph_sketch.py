@@ -92,6 +92,17 @@ def test_ultimate_owners_brute_force(spark):
     assert not any(k[0] == "70000000" for k in got)
 
 
+def test_ultimate_owners_long_chain_with_branches(spark):
+    # A 40-level chain, longer than the number of levels kept before compaction, with a
+    # second root joining halfway and a back edge that closes a loop inside the chain.
+    chain = [f"{20000000 + i}" for i in range(41)]
+    edges = list(zip(chain, chain[1:])) + [("99999999", chain[20]), (chain[30], chain[25])]
+    got = {(r["cnpj_basico"], r["owner_basico"]): r["depth"] for r in graph.ultimate_owners(socio(spark, [corp(a, b) for a, b in edges])).collect()}
+    expected = {(chain[i], chain[0]): i for i in range(1, 41)}
+    expected.update({(chain[i], "99999999"): i - 19 for i in range(20, 41)})
+    assert got == expected
+
+
 def test_shared_partners(spark):
     # made-up individual partners; masked documents as the registry publishes them
     rows = [
