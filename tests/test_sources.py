@@ -137,9 +137,34 @@ def test_archives_are_reproducible(spark, sf001, scratch):
         names = zf.namelist()
         assert names == sorted(names) and all(n.startswith(p) and n.endswith(".json") for n in names)
         assert len(names) == a[p]["entries"]
+        assert zf.testzip() is None
+        stored = sorted((n[:-5], zf.read(i).decode("utf-8")) for i, n in zip(zf.infolist(), names))
+    expected = sorted((r["cnpj"], r["json"]) for r in items.filter(F.col("cnpj_prefix") == p).collect())
+    assert stored == expected
     assert sum(r["entries"] for r in a.values()) == items.count()
 
 
+def test_deflated_zip_writer_small_and_zip64(scratch):
+    # Beyond 65535 entries the archive needs the ZIP64 end records; both forms must read
+    # back with every CRC checked.
+    import io
+
+    for n in (3, 70_000):
+        buf = io.BytesIO()
+        sink = archives._HashingSink(buf)
+        writer = archives.DeflatedZipWriter(sink)
+        docs = [(f"{i:014d}.json", '{"cnpj":"%014d","nome":"ÁGUA  %d"}' % (i, i)) for i in range(n)]
+        for name, text in docs:
+            writer.add(name, *archives.deflate(text))
+        assert writer.close() == n
+        data = buf.getvalue()
+        assert len(data) == sink.tell() and hashlib.md5(data).hexdigest() == sink.md5
+        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+            assert zf.testzip() is None
+            assert zf.namelist() == [name for name, _ in docs]
+            assert zf.read(docs[-1][0]).decode("utf-8") == docs[-1][1]
+
+
 def test_unpack_reports_corrupt_archives(spark, scratch):
     good = os.path.join(scratch, "in", "ok.zip")
     os.makedirs(os.path.dirname(good))
