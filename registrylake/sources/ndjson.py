@@ -13,15 +13,13 @@ from registrylake.functions import keys, text
 def write_ndjson(items: DataFrame, path: str) -> None:
     """Write ``json`` lines into one folder per ``cnpj_prefix`` (``cnpj_prefix=07/...``).
 
-    Rows are range-partitioned on prefix and key (``cnpj`` when present), so each task
-    covers one contiguous key range: a task writes into one or two prefix folders rather
-    than one small file into every folder, and a prefix that holds a large share of the
-    rows is spread over many tasks instead of landing in one."""
-    order = [PREFIX_COLUMN] + (["cnpj"] if "cnpj" in items.columns else [])
+    Rows are rebalanced on the prefix: each task writes into one prefix folder rather than
+    one small file into every folder, and adaptive execution splits the partition of a
+    prefix that holds a large share of the rows over several tasks (and merges small ones)
+    from the shuffle's measured sizes -- no sampling pass over the documents."""
     (
-        items.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(F.col("json").alias("value"), PREFIX_COLUMN)
+        items.select(F.col("json").alias("value"), PREFIX_COLUMN)
+        .hint("rebalance", PREFIX_COLUMN)
         .write.mode("overwrite")
         .option("compression", "none")
         .partitionBy(PREFIX_COLUMN)
