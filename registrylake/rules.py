@@ -1,6 +1,6 @@
 """Business rules of the registry as data: code labels, sector ranges, geography.
 
-These values define the output contract of documents and models, so they are stated
+These values fix the published form of documents and models, so they are stated
 exactly, in their natural order.
 """
 
