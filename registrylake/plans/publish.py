@@ -62,10 +62,23 @@ def persist_state(spark: SparkSession, root: str, state_root: str | None = None)
 
 
 def change_set(items: DataFrame, state: DataFrame) -> DataFrame:
-    """One publishable row per changed key: ``(cnpj, hash, change, json)``."""
-    chosen = chg.changed_keys(chg.detect_changes(items, state))
-    bodies = items.groupBy("cnpj", "hash").agg(F.min("json").alias("json"))
-    return chosen.join(bodies, ["cnpj", "hash"], "inner").select("cnpj", "hash", "change", "json")
+    """One publishable row per changed key: ``(cnpj, hash, change, json)`` -- the
+    smallest changed hash of the key, with the smallest document text of that hash.
+
+    The documents are read once and shuffled once, on ``cnpj``: that partitioning serves
+    the de-duplication of (key, hash) pairs, the state comparison and the per-key choice.
+    """
+    bodies = (
+        items.filter(F.col("cnpj").isNotNull())
+        .select("cnpj", "hash", "json")
+        .repartition("cnpj")
+        .groupBy("cnpj", "hash")
+        .agg(F.min("json").alias("json"))
+    )
+    chosen = chg.classify(bodies, state).groupBy("cnpj").agg(
+        F.min(F.struct("hash", "json")).alias("_m"), F.min("change").alias("change")
+    )
+    return chosen.select("cnpj", F.col("_m.hash").alias("hash"), "change", F.col("_m.json").alias("json"))
 
 
 def publish_incremental(

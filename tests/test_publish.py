@@ -150,3 +150,27 @@ def test_detect_removed_keys(spark):
     st = spark.createDataFrame([("11111111000111", "h", T0), ("22222222000122", "h", None)], STATE_SCHEMA)
     est = spark.createDataFrame([("11111111", "0001", "11"), ("33333333", None, "33")], "cnpj_basico string, cnpj_ordem string, cnpj_dv string")
     assert [r["cnpj"] for r in changes.detect_removed_keys(st, est).collect()] == ["22222222000122"]
+
+
+def test_change_set_matches_brute_force(spark):
+    items = [
+        ("00000000000101", "aaaa", '{"v":2}'), ("00000000000101", "aaaa", '{"v":1}'),  # same hash, two texts
+        ("00000000000101", "bbbb", '{"v":3}'),
+        ("00000000000202", "cccc", '{"v":4}'),  # unchanged
+        ("00000000000303", "dddd", '{"v":5}'), ("00000000000303", "eeee", '{"v":6}'),  # new key
+        (None, "ffff", '{"v":7}'),
+    ]
+    state = [("00000000000101", "zzzz"), ("00000000000202", "cccc"), ("00000000000909", "yyyy")]
+    got = publish.change_set(
+        spark.createDataFrame(items, "cnpj string, hash string, json string"),
+        spark.createDataFrame(state, "cnpj string, hash string"),
+    ).collect()
+    stored = dict(state)
+    want = {}
+    for cnpj, h, js in items:
+        if cnpj is None or stored.get(cnpj) == h:
+            continue
+        change = "updated" if cnpj in stored else "new"
+        want[cnpj] = min(want.get(cnpj, (h, js, change)), (h, js, change))
+    assert {r["cnpj"]: (r["hash"], r["json"], r["change"]) for r in got} == want
+    assert want["00000000000101"] == ("aaaa", '{"v":1}', "updated")
