@@ -7,7 +7,7 @@ the key column. Lookup targets are bounded code lists that Spark broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrylake.functions import keys
@@ -168,6 +168,27 @@ def _orphans(name: str, refs: DataFrame, target: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("check_name"), "refs", "orphans")
 
 
+def _code_orphans(df: DataFrame, checks: list[tuple[str, Column, DataFrame]]) -> DataFrame:
+    """Several code-list checks over one table in one pass: ``checks`` holds ``(name,
+    reference expression, target codes as column key)``. Each de-duplicated code list is
+    left-joined (bounded lists, so Spark broadcasts them) and one aggregate counts
+    references and orphans of every check."""
+    j = df.select(*[ref.alias(f"_r{i}") for i, (_, ref, _) in enumerate(checks)])
+    for i, (_, _, target) in enumerate(checks):
+        t = target.select(F.col("key").alias(f"_k{i}")).filter(F.col(f"_k{i}").isNotNull()).distinct()
+        j = j.join(t, F.col(f"_r{i}") == F.col(f"_k{i}"), "left")
+    counts = []
+    for i in range(len(checks)):
+        r = F.col(f"_r{i}")
+        has_ref = r.isNotNull() & (r != "")
+        counts += [F.count_if(has_ref).alias(f"_refs{i}"), F.count_if(has_ref & F.col(f"_k{i}").isNull()).alias(f"_orph{i}")]
+    agg = j.agg(*counts)
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"_refs{i}").alias("refs"), F.col(f"_orph{i}").alias("orphans"))
+        for i, (name, _, _) in enumerate(checks)
+    ])))
+
+
 def referential_integrity(raw: dict[str, DataFrame]) -> DataFrame:
     """Twelve reference checks with reference and orphan counts."""
     est, soc, simp, emp = raw["estabelecimento"], raw["socio"], raw["simples"], raw["empresa"]
@@ -186,14 +207,18 @@ def referential_integrity(raw: dict[str, DataFrame]) -> DataFrame:
         _orphans("est_empresa", est.select(F.col("cnpj_basico").alias("ref")), companies),
         _orphans("socio_empresa", soc.select(F.col("cnpj_basico").alias("ref")), companies),
         _orphans("simples_empresa", simp.select(F.col("cnpj_basico").alias("ref")), companies),
-        _orphans("est_cnae", est.select(F.col("cnae_principal").alias("ref")), codes_of("cnae")),
+        _code_orphans(est, [
+            ("est_cnae", F.col("cnae_principal"), codes_of("cnae")),
+            ("est_municipio", F.col("codigo_municipio"), codes_of("municipio")),
+            ("est_motivo", F.col("motivo_situacao_cadastral"), codes_of("motivo")),
+            ("est_pais", F.col("codigo_pais"), codes_of("pais")),
+        ]),
         _orphans("est_cnae_sec", secondary, codes_of("cnae")),
-        _orphans("est_municipio", est.select(F.col("codigo_municipio").alias("ref")), codes_of("municipio")),
-        _orphans("est_motivo", est.select(F.col("motivo_situacao_cadastral").alias("ref")), codes_of("motivo")),
-        _orphans("est_pais", est.select(F.col("codigo_pais").alias("ref")), codes_of("pais")),
-        _orphans("socio_pais", soc.select(F.col("codigo_pais").alias("ref")), codes_of("pais")),
+        _code_orphans(soc, [
+            ("socio_pais", F.col("codigo_pais"), codes_of("pais")),
+            ("socio_qualificacao", F.col("qualificacao_socio"), codes_of("qualificacao")),
+        ]),
         _orphans("empresa_natureza", emp.select(F.col("natureza_juridica").alias("ref")), codes_of("natureza")),
-        _orphans("socio_qualificacao", soc.select(F.col("qualificacao_socio").alias("ref")), codes_of("qualificacao")),
         _orphans("socio_partner_cnpj", partner_docs, establishment_keys),
     ]
     return _union(checks)
