@@ -112,8 +112,19 @@ def build_graph(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.take_along_axis(graph, order[:, : max(1, most)], 1), np.array(medoids)
 
 
+def two_way(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The graph's edges in both directions: where each node's neighbours start, and the
+    neighbours. Nodes that no list names are reached this way."""
+    n = len(graph)
+    a, b = np.repeat(np.arange(n), graph.shape[1]), graph.ravel()
+    a, b = a[a != b], b[a != b]
+    a, b = np.divmod(np.unique(np.concatenate([a * n + b, b * n + a])), n)
+    return np.searchsorted(a, np.arange(n + 1)), b
+
+
 def search(x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, node) with a cosine of about ``radius`` or more, block by block."""
+    start, neighbours = two_way(graph)
     for lo in range(0, len(queries), _QUERIES):
         q = queries[lo : lo + _QUERIES]
         rows = np.arange(len(q))[:, None]
@@ -144,8 +155,10 @@ def search(x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.nd
         while len(i):
             found_i, found_node = [], []
             for part in range(0, len(i), _FRONTIER):
-                a = np.repeat(i[part : part + _FRONTIER], graph.shape[1])
-                b = graph[node[part : part + _FRONTIER]].ravel()
+                at = node[part : part + _FRONTIER]
+                count = start[at + 1] - start[at]
+                a = np.repeat(i[part : part + _FRONTIER], count)
+                b = neighbours[np.arange(len(a)) + np.repeat(start[at] - np.cumsum(count) + count, count)]
                 new = ~inside[a, b]
                 a, b = a[new], b[new]
                 near = np.einsum("nd,nd->n", x[q[a]], x[b]) >= radius
