@@ -62,29 +62,29 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 200, penalty: float = 1e-6) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 600, penalty: float = 1e-6) -> ToxicityModel:
     """Logistic regression on presence times log-count ratio, classes weighted equally, by
     accelerated gradient descent."""
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
-        share = float(toxic.mean()) if len(toxic) else 0.5
+        share = float(toxic.mean()) if len(toxic) else 0.5  # one class, or none
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     rows = [features(t) for t in texts]
-    ends = np.cumsum([len(r) for r in rows])
-    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(np.r_[0, ends]))
-    used, grams = np.unique(np.concatenate(rows), return_inverse=True)
-    del rows
-    seen = np.bincount(grams, weights=toxic[row_of]), np.bincount(grams, weights=~toxic[row_of])
-    share = [(s + 1) / (n + 2) for s, n in zip(seen, (toxic.sum(), (~toxic).sum()), strict=True)]
+    seen = np.zeros((2, BUCKETS), np.int32)
+    for row, label in zip(rows, toxic.astype(int), strict=True):
+        seen[label, row] += 1
+    share = [(seen[c] + 1) / (n + 2) for c, n in ((1, toxic.sum()), (0, (~toxic).sum()))]
     ratio = np.log(share[0] / share[1])
-    ratio[seen[0] + seen[1] < 3] = 0
-    kept = (np.abs(ratio) > 1)[grams]  # the rest would scale to next to nothing
-    grams, row_of = grams[kept], row_of[kept]
+    # Rare n-grams say little, and small ratios would scale to next to nothing.
+    ratio[(seen.sum(axis=0) < 3) | (np.abs(ratio) <= 1)] = 0
+    rows = [row[ratio[row] != 0] for row in rows]
+    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
+    grams = np.concatenate(rows)
     x = ratio[grams]
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     norm = np.bincount(row_of, weights=x * x, minlength=len(toxic))
     step = 4 / max(float(np.quantile(norm, 0.99)), 1.0)
-    w, bias = np.zeros(len(used)), 0.0
+    w, bias = np.zeros(BUCKETS), 0.0
     last_w, last_bias = w, bias
     for k in range(rounds):
         momentum = k / (k + 3)
@@ -92,14 +92,21 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 200, penalty:
         margin = np.bincount(row_of, weights=x * at_w[grams], minlength=len(toxic)) + at_bias
         error = weight * (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic)
         last_w, last_bias = w, bias
-        w = at_w - step * (np.bincount(grams, weights=x * error[row_of], minlength=len(used)) + penalty * at_w)
+        w = at_w - step * (np.bincount(grams, weights=x * error[row_of], minlength=BUCKETS) + penalty * at_w)
         bias = at_bias - step * error.sum()
-    # Half a score lies midway between the classes' nearest margins, outliers left out.
     margin = np.bincount(row_of, weights=x * w[grams], minlength=len(toxic))
-    bias = -(np.quantile(margin[~toxic], 0.99) + np.quantile(margin[toxic], 0.01)) / 2
-    out = np.zeros(BUCKETS, np.float32)
-    out[used] = w * ratio
-    return ToxicityModel(out, float(bias))
+    return ToxicityModel((w * ratio).astype(np.float32), -_best_cut(margin, toxic))
+
+
+def _best_cut(margin: np.ndarray, toxic: np.ndarray) -> float:
+    """Margin with the fewest training errors, in the middle of the widest such gap; a missed
+    toxic document counts as two errors."""
+    order = np.argsort(margin, kind="stable")
+    value, label = margin[order], toxic[order]
+    errors = 2 * np.cumsum(label)[:-1] + (~label).sum() - np.cumsum(~label)[:-1]
+    gap = np.where(errors == errors.min(), np.diff(value), -1)
+    at = int(gap.argmax())
+    return float(value[at] + value[at + 1]) / 2
 
 
 def _fit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,6 +124,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).groupBy("_key").agg(F.max("toxic").alias("toxic")))
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(sample, "_key")
     row = found.select("text", (F.col("toxic") == 1).alias("toxic")).coalesce(1).mapInPandas(_fit_rows, "weights binary, intercept double").first()
+    if row is None:  # no labelled document, so no task to fit in
+        return fit([], np.empty(0, bool))
     return ToxicityModel(np.frombuffer(row["weights"], dtype=np.float32), row["intercept"])
 
 
