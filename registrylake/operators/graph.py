@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrylake.functions import keys, text
+from registrylake.session import checkpoint_root
 
 
 def corporate_edges(socio: DataFrame) -> DataFrame:
@@ -78,18 +79,17 @@ def _same(x: DataFrame, y: DataFrame) -> bool:
     return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = smallest node (text
     order) of its connected component. ``edges`` has columns ``owner, owned``."""
+    checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         large = _large_star(e).checkpoint()
         small = _small_star(large).checkpoint()
         if _same(small, e):
             break
         e = small
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its smallest node.
     members = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centers = e.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
@@ -106,9 +106,10 @@ def company_groups(socio: DataFrame) -> DataFrame:
     )
 
 
-def ultimate_owners(socio: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def ultimate_owners(socio: DataFrame) -> DataFrame:
     """``(cnpj_basico, owner_basico, depth)``: every top-level owner (an owner that nobody
     owns) reaching the company, with the shortest chain length."""
+    checkpoint_root(socio.sparkSession)
     edges = corporate_edges(socio).checkpoint()
     owned = edges.select(F.col("owned").alias("owner")).distinct()
     roots = edges.select("owner").distinct().join(owned, "owner", "left_anti")
@@ -123,8 +124,6 @@ def ultimate_owners(socio: DataFrame, max_depth: int = 10_000) -> DataFrame:
     levels = [frontier]
     depth = 1
     while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise RuntimeError("ownership chains deeper than max_depth")
         depth += 1
         step = (
             frontier.join(edges, frontier["cnpj_basico"] == edges["owner"])

@@ -1,5 +1,5 @@
 """Approximate aggregates for full-registry scale: distinct partners per state with
-HyperLogLog++, capital quantiles with Greenwald-Khanna summaries, and heavy-hitter
+a theta sketch, capital quantiles with Greenwald-Khanna summaries, and heavy-hitter
 activity codes.
 
 All are single-pass partial aggregates: each task ships a fixed-size sketch (or, for the
@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1% gives estimates well inside 5%.
-DISTINCT_RSD = 0.01
-# Below this estimate the distinct count is recomputed exactly; the recount only reads the
-# rows of such small groups.
-EXACT_BELOW = 200
+# Theta sketches hold up to 2^14 hashes: exact below that, about 1% error above.
+SKETCH_BITS = 14
 
 
 def approx_distinct_partners_by_state(estabelecimento: DataFrame, socio: DataFrame) -> DataFrame:
@@ -23,9 +20,8 @@ def approx_distinct_partners_by_state(estabelecimento: DataFrame, socio: DataFra
     companies present in each state.
 
     Company presence per state is de-duplicated first ((state, company) pairs, bounded by
-    the establishment count), then joined to partner identities on the company key; the
-    HLL sketch per state absorbs the rest. States whose estimate is small are counted
-    exactly, so small counts carry no sketch error."""
+    the establishment count), then joined to partner identities on the company key; one
+    theta sketch per state absorbs the rest and is exact while it holds every hash."""
     uf = F.upper(F.trim(F.col("uf")))
     presence = (
         estabelecimento.select(uf.alias("uf"), "cnpj_basico")
@@ -39,16 +35,7 @@ def approx_distinct_partners_by_state(estabelecimento: DataFrame, socio: DataFra
         .filter(F.col("cnpj_basico").isNotNull())
     )
     joined = presence.join(partners, "cnpj_basico")
-    estimate = joined.groupBy("uf").agg(F.approx_count_distinct("pid", DISTINCT_RSD).alias("partners"))
-    small = estimate.filter(F.col("partners") < EXACT_BELOW).select("uf")
-    exact = (
-        joined.join(small, "uf", "left_semi")
-        .groupBy("uf")
-        .agg(F.count_distinct("pid").alias("exact"))
-    )
-    return estimate.join(exact, "uf", "left").select(
-        "uf", F.coalesce(F.col("exact"), F.col("partners")).cast("bigint").alias("partners")
-    )
+    return joined.groupBy("uf").agg(F.expr(f"theta_sketch_estimate(theta_sketch_agg(pid, {SKETCH_BITS}))").cast("bigint").alias("partners"))
 
 
 QUANTILES = [0.10, 0.25, 0.50, 0.75, 0.90]
