@@ -15,6 +15,7 @@ through unchanged.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 8192
 _LEAF_TOKENS = 1 << 16
 _FIRST_WINDOW = 64
+#: Characters of text whose results a worker sends at once.
+_BATCH_CHARS = 1 << 20
 _FIXED_BOUNDARY = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=[\p{L}\p{N}])(?=[!-/:-@\[-`{-~])")
 
 
@@ -87,20 +90,33 @@ def _encoder(ranks_path: str) -> TreeEncoder:
     return TreeEncoder(ranks_path)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of the whole text as ``out`` (array of int). Every executor
-    must be able to open ``ranks_path``."""
+def _parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in runs of about ``_BATCH_CHARS``; a longer text is a run of its own."""
+    run = texts.str.len().fillna(0).cumsum() // _BATCH_CHARS
+    for _, part in texts.groupby(run.to_numpy(), sort=False):
+        yield part
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+
+def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "tokens") -> DataFrame:
+    """``docs`` with ``out``: a struct of the whole text's token ``ids`` (array of int) and the
+    bytes they decode to (``decoded``), from one pass of one worker. Every executor must be able
+    to open ``ranks_path``."""
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_path)
-        return pd.Series([np.array(encoder.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
+        # Results leave in small batches, so a worker never holds those of thousands of texts.
+        for texts in batches:
+            for part in _parts(texts):
+                ids = [encoder.encode(t or "") for t in part]
+                decoded = [encoder.decode(i) for i in ids]
+                yield pd.DataFrame({"ids": pd.Series([np.array(i, dtype=np.int32) for i in ids], dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
     return docs.withColumn(out, encode(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """``docs`` with the bytes that the ids stand for as ``out`` (binary)."""
+    """``docs`` with the bytes that an array of token ids stands for as ``out`` (binary)."""
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:

@@ -94,8 +94,8 @@ def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers)
     encoded = byte_bpe.encode_texts(corpus_table(spark, root, "documents").select("doc_id", "text"), path)
-    return byte_bpe.decode_ids(encoded, path).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return encoded.select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )

@@ -92,8 +92,10 @@ def test_byte_bpe_joins_equal_whole_encoding(leaf):
 
 def test_byte_bpe_round_trip(spark):
     path = queries.vocabulary("byte_bpe_multi_50k.tiktoken")
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(frame(spark, ODD), path), path).collect()
-    assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows) and len(rows) == len(ODD)
+    encoded = byte_bpe.encode_texts(frame(spark, ODD), path).withColumn("token_ids", F.col("tokens.ids"))
+    rows = byte_bpe.decode_ids(encoded, path).collect()
+    assert len(rows) == len(ODD)
+    assert all(bytes(r["decoded"]) == bytes(r["tokens"]["decoded"]) == (r["text"] or "").encode() for r in rows)
 
 
 def test_word_ids_equal_the_tokenizer():
