@@ -123,7 +123,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     # At most twice ``documents`` ids: small enough to send everywhere, so texts stay put.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).groupBy("_key").agg(F.max("toxic").alias("toxic")))
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(sample, "_key")
-    row = found.select("text", (F.col("toxic") == 1).alias("toxic")).coalesce(1).mapInPandas(_fit_rows, "weights binary, intercept double").first()
+    # All tasks look for the sample; only the documents found go to the one that fits.
+    row = found.select("text", (F.col("toxic") == 1).alias("toxic")).repartition(1).mapInPandas(_fit_rows, "weights binary, intercept double").first()
     if row is None:  # no labelled document, so no task to fit in
         return fit([], np.empty(0, bool))
     return ToxicityModel(np.frombuffer(row["weights"], dtype=np.float32), row["intercept"])
