@@ -59,6 +59,29 @@ def normalize_strings(c: Column, data_type: T.DataType) -> Column:
     return c
 
 
+def is_json_object(c) -> Column:
+    """Whether the text is exactly one JSON object, white space around it allowed. A repeated
+    field name makes it malformed.
+
+    The JSON parser ignores what follows the first value. Inside brackets and as a field's value
+    it does not, and nothing but a single value fits both places."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), col_(c), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col_(c), F.lit("}")))
+    opens = col_(c).rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(opens & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+
+
+def normalize_json(c, path: str = "$") -> Column:
+    """The object at ``path`` of a JSON text, compact, with every field in its order and type;
+    white space inside strings is collapsed as in :func:`collapse_whitespace`."""
+    compact = F.get_json_object(col_(c), path)
+    # Compact JSON has white space only in strings, where control characters are escaped.
+    plain = F.regexp_replace(compact, r"((?<!\\)(?:\\\\)*)\\(?:[tnfr]|u000[bB])", "$1 ")
+    single = F.regexp_replace(F.translate(plain, _WS_OTHER, " " * len(_WS_OTHER)), " {2,}", " ")
+    opened = F.regexp_replace(single, r'((?<!\\)(?:\\\\)*)" ', '$1"')
+    return F.replace(opened, F.lit(' "'), F.lit('"'))
+
+
 def normalize_frame_strings(df):
     """Whitespace-normalise every string value of every column of ``df``."""
     return df.select(

@@ -410,7 +410,8 @@ def kpi_cohorts_exact(profile: DataFrame, as_of: str = rules.AS_OF, since: str =
         )
         .withColumn(
             "_capital_medio_exact",
-            F.when(F.col("_n_cap") > 0, F.col("capital_total").cast("decimal(38,6)") / F.col("_n_cap")),
+            # Twelve decimals, so that a mean of these means rounds as that of the exact ones.
+            F.when(F.col("_n_cap") > 0, F.col("capital_total") / F.col("_n_cap").cast("decimal(10,0)")),
         )
     )
 
@@ -419,7 +420,7 @@ def kpi_cohorts(cohorts_exact: DataFrame) -> DataFrame:
     """Public cohort table: the seven measures per cohort."""
     return cohorts_exact.select(
         *COHORT_KEYS, "total_empresas", "empresas_ativas", "capital_total",
-        F.col("_capital_medio_exact").cast("double").alias("capital_medio"),
+        mean_of(F.col("capital_total"), F.col("_n_cap")).alias("capital_medio"),
         "empresas_tech", "empresas_com_email",
         mean_of(F.col("_sum_age"), F.col("_n_age")).alias("media_anos_funcionamento"),
     )

@@ -21,7 +21,6 @@ from registrylake.functions import text
 from registrylake.operators import changes as chg
 from registrylake.operators import documents as docs
 from registrylake.plans.documents import DOCUMENT_TABLES
-from registrylake.schemas import DOCUMENT_TYPE
 from registrylake.session import fresh_dir
 from registrylake.sources import keyed_store, state as state_store
 from registrylake.sources.snapshot import read_table, read_tables
@@ -136,8 +135,8 @@ def verify_store(items: DataFrame, keys: DataFrame, store: str) -> DataFrame:
     local_hash, remote_hash, ok, note)``."""
     wanted = keys.select("cnpj").distinct()
     remote = keyed_store.read_keyed_json(wanted, store)
-    parsed = F.from_json(F.col("json"), DOCUMENT_TYPE)
-    canonical = F.to_json(text.normalize_strings(parsed, DOCUMENT_TYPE), {"ignoreNullFields": "false"})
+    # Text that is no JSON object is fingerprinted as it is, so it differs from any document.
+    canonical = F.when(text.is_json_object("json"), text.normalize_json("json")).otherwise(F.col("json"))
     remote = remote.select(
         "cnpj", "found",
         F.when(F.col("found"), docs.fingerprint(canonical)).alias("remote_hash"),

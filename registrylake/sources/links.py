@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # href="VALUE" with the attribute name in any case (not as the tail of another attribute
-# name), double quotes only, non-empty value ending in .zip in any case.
-_HREF = r'(?i)(?<![\w-])href="([^"]+\.zip)"'
+# name), double quotes only, value ending in .zip in any case.
+_HREF = r'(?i)(?<![\w-])href="([^"]*\.zip)"'
+# Scheme, authority with its slashes, path, and query with fragment.
+_URL = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(//[^/?#]*)?([^?#]*)(.*)$"
 
 
 def _remove_dot_segments(path: Column) -> Column:
@@ -32,20 +34,21 @@ def _remove_dot_segments(path: Column) -> Column:
 
 def resolve_reference(base: Column, ref: Column) -> Column:
     """Absolute URL of ``ref`` relative to ``base``; values starting with 'http' (any case)
-    are taken as absolute."""
-    scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
-    authority = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
-    base_path = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    base_dir = F.regexp_replace(base_path, r"[^/]*\z", "")
-    origin = F.concat(scheme, F.lit("://"), authority)
-    merged = (
-        F.when(ref.startswith("/"), ref)
-        .otherwise(F.concat(F.when(base_dir == "", F.lit("/")).otherwise(base_dir), ref))
-    )
+    are taken as they are."""
+    base_scheme, base_authority, base_path, base_tail = (F.regexp_extract(base, _URL, k) for k in range(1, 5))
+    scheme, authority, path, tail = (F.regexp_extract(ref, _URL, k) for k in range(1, 5))
+    origin = F.concat(base_scheme, F.lit(":"), base_authority)
+    folder = F.regexp_replace(base_path, r"[^/]*\z", "")
+    own_path = F.when(path.startswith("/"), _remove_dot_segments(path)).otherwise(path)
+    joined = F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), path)
+    base_query = F.when(tail.startswith("#"), F.regexp_replace(base_tail, "(?s)#.*", "")).otherwise(F.lit(""))
     return (
         F.when(F.lower(ref).startswith("http"), ref)
-        .when(ref.startswith("//"), F.concat(scheme, F.lit(":"), ref))
-        .otherwise(F.concat(origin, _remove_dot_segments(merged)))
+        .when(scheme != "", F.concat(scheme, F.lit(":"), authority, own_path, tail))
+        .when(authority != "", F.concat(base_scheme, F.lit(":"), authority, own_path, tail))
+        .when(path == "", F.concat(origin, base_path, base_query, tail))
+        .when(path.startswith("/"), F.concat(origin, own_path, tail))
+        .otherwise(F.concat(origin, _remove_dot_segments(joined), tail))
     )
 
 
@@ -56,5 +59,5 @@ def extract_release_links(pages: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all(F.col("html"), F.lit(_HREF), 1)).alias("ref"),
     )
     resolved = links.select(resolve_reference(F.col("page"), F.col("ref")).alias("url")).distinct()
-    path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
+    path = F.regexp_extract(F.col("url"), _URL, 3)
     return resolved.select("url", F.substring_index(path, "/", -1).alias("file_name"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrylake.schemas import DOCUMENT_TYPE, PREFIX_COLUMN
+from registrylake.schemas import PREFIX_COLUMN
 from registrylake.functions import keys, text
 
 
@@ -44,32 +44,18 @@ def exportable(items: DataFrame) -> DataFrame:
 def read_ndjson(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """``(cnpj, json)`` per kept line of the NDJSON files under ``path``.
 
-    A line is kept when it parses as one complete JSON object whose document (the value of
+    A line is kept when it is one complete JSON object whose document (the value of
     ``json_output`` when that field exists, else the object itself) has a non-empty string
-    ``cnpj``. The document is re-serialised in canonical form: typed by the document
-    schema, every text value whitespace-normalised, compact.
+    ``cnpj``. The document keeps all its fields, in their order and with their types; it is
+    written compactly and every text is whitespace-normalised.
     """
     lines = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
-    v = F.trim(F.col("value"))
-    parsed = F.try_parse_json(F.col("value"))
-    complete = (
-        parsed.isNotNull()
-        & v.startswith("{")
-        & v.endswith("}")
-        & (F.schema_of_variant(parsed).startswith("OBJECT"))
-    )
-    inner = F.when(
-        F.variant_get(parsed, "$.json_output", "variant").isNotNull(),
-        F.variant_get(parsed, "$.json_output", "variant"),
-    ).otherwise(parsed)
-    candidates = lines.select(inner.alias("doc_variant"), complete.alias("ok")).filter("ok")
-    key_is_text = F.schema_of_variant(F.variant_get("doc_variant", "$.cnpj", "variant")) == "STRING"
-    docs = candidates.filter(key_is_text).select(
-        F.from_json(F.to_json("doc_variant"), DOCUMENT_TYPE).alias("doc")
-    )
-    docs = docs.filter(F.col("doc.cnpj").isNotNull() & (F.col("doc.cnpj") != ""))
-    norm = docs.withColumn("doc", text.normalize_strings(F.col("doc"), DOCUMENT_TYPE))
-    return norm.select(
-        F.col("doc.cnpj").alias("cnpj"),
-        F.to_json("doc", {"ignoreNullFields": "false"}).alias("json"),
+    parsed = lines.filter(text.is_json_object("value")).withColumn("line", F.try_parse_json("value"))
+    wrapped = F.variant_get("line", "$.json_output", "variant")
+    docs = parsed.select("value", wrapped.isNotNull().alias("wrapped"), F.coalesce(wrapped, "line").alias("doc"))
+    key = F.variant_get("doc", "$.cnpj", "variant")
+    kept = docs.filter((F.schema_of_variant(key) == "STRING") & (F.try_variant_get("doc", "$.cnpj", "string") != ""))
+    return kept.select(
+        text.collapse_whitespace(F.try_variant_get("doc", "$.cnpj", "string")).alias("cnpj"),
+        F.when(F.col("wrapped"), text.normalize_json("value", "$.json_output")).otherwise(text.normalize_json("value")).alias("json"),
     )

@@ -10,11 +10,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from registrylake.functions import text
 from registrylake.operators import changes, documents
 from registrylake.plans import documents as doc_jobs
 from registrylake.plans import publish
-from registrylake.schemas import DOCUMENT_TYPE, STATE_SCHEMA
+from registrylake.schemas import STATE_SCHEMA
 from registrylake.sources import keyed_store, state
 from registrylake.sources.snapshot import read_table, read_tables
 
@@ -126,8 +125,16 @@ def test_verify_store(spark, scratch):
         "k1": {"cnpj": "k1", "razao_social": "ACME"},
         "k2": {"cnpj": "k2", "razao_social": "BETA"},
         "k3": {"cnpj": "k3", "razao_social": "GAMA"},
+        "k5": {"cnpj": "k5", "razao_social": "7"},
+        "k6": {"cnpj": "k6", "razao_social": "DELTA"},
+        "k7": {"cnpj": "k7", "razao_social": "ZETA"},
     }
     os.makedirs(store)
+    # number in place of text; added field; text after the document
+    altered = {"k5": '{"cnpj":"k5","razao_social":7}', "k6": '{"cnpj":"k6","razao_social":"DELTA","x":null}', "k7": '{"cnpj":"k7","razao_social":"ZETA"} x'}
+    for key, body in altered.items():
+        with open(os.path.join(store, f"{key}.json"), "w") as f:
+            f.write(body)
     # same document; only whitespace differs; altered value; k4 missing
     with open(os.path.join(store, "k1.json"), "w") as f:
         f.write(json.dumps(docs["k1"], separators=(",", ":")))
@@ -136,11 +143,10 @@ def test_verify_store(spark, scratch):
     with open(os.path.join(store, "k3.json"), "w") as f:
         f.write(json.dumps({"cnpj": "k3", "razao_social": "GAMAX"}))
     raw = spark.createDataFrame([(k, json.dumps(v, separators=(",", ":"))) for k, v in docs.items()] + [("k4", '{"cnpj":"k4"}')], "cnpj string, json string")
-    canon = F.to_json(text.normalize_strings(F.from_json("json", DOCUMENT_TYPE), DOCUMENT_TYPE), {"ignoreNullFields": "false"})
-    items = raw.select("cnpj", documents.fingerprint(canon).alias("hash"))
+    items = raw.select("cnpj", documents.fingerprint(F.col("json")).alias("hash"))
     report = {r["cnpj"]: r for r in publish.verify_store(items, items.select("cnpj"), store).collect()}
     assert report["k1"]["ok"] and report["k2"]["ok"]
-    assert not report["k3"]["ok"] and report["k3"]["note"]
+    assert all(not report[k]["ok"] and report[k]["note"] for k in ("k3", *altered))
     assert not report["k4"]["ok"] and report["k4"]["local_hash"] == "-" and report["k4"]["remote_hash"] == "-"
     with pytest.raises(RuntimeError):
         publish.assert_verified(publish.verify_store(items, items.select("cnpj"), store))

@@ -101,6 +101,30 @@ def test_ndjson_export_and_lenient_read(spark, sf001, scratch):
     assert all(r["json"] == doc["json"] for r in got)
 
 
+def test_ndjson_keeps_whole_documents_of_single_object_lines(spark, scratch):
+    lines = [  # made up for the test
+        '\t{"z": 1, "cnpj": "1", "a": [true, null, " b \\t\\n c "]} \t',
+        '{"cnpj":"2"} {"cnpj":"3"}', '{"cnpj":"4"},{"cnpj":"5"}', '{"cnpj":"6"}}', '{"cnpj":"6"}]', '{"cnpj":7}', '[{"cnpj":"8"}]',
+        '{"json_output": {"cnpj": "9", "q": "say \\" x \\" \\\\t end\\\\ ", "e": " "}, "other": 1}', '{"json_output":null,"cnpj":"10"}',
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(os.path.join(scratch, "lines"))
+    got = {r["cnpj"]: r["json"] for r in ndjson.read_ndjson(spark, os.path.join(scratch, "lines")).collect()}
+    assert got == {
+        "1": '{"z":1,"cnpj":"1","a":[true,null,"b c"]}',
+        "9": '{"cnpj":"9","q":"say \\" x \\" \\\\t end\\\\","e":""}',
+    }
+
+
+def test_references_follow_the_standard_rules(spark):
+    from urllib.parse import urljoin
+
+    base = "https://host.example/a/b/page.html?x=1#top"
+    refs = ["c.zip", "../c.zip", "/x/../c.zip", "//other.example/a/../b.zip", "ftp://other.example/c.zip", "?f=c.zip", "#c.zip", ".zip", "../../../c.zip"]
+    rows = spark.createDataFrame([(base, r) for r in refs], "base string, ref string")
+    got = {r["ref"]: r["url"] for r in rows.select("ref", links.resolve_reference(F.col("base"), F.col("ref")).alias("url")).collect()}
+    assert got == {r: urljoin(base, r) for r in refs} | {"//other.example/a/../b.zip": "https://other.example/b.zip"}
+
+
 def test_release_links(spark):
     # made-up portal page with every link form
     html = """
