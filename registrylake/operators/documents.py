@@ -110,25 +110,36 @@ def nest_partners(socio: DataFrame, qualificacao: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- documents
 
 
+def company_side(*tables: DataFrame) -> DataFrame:
+    """``tables``, each keyed by ``cnpj_basico``, joined into one with the key as ``_key``; a
+    key that any of them holds stays, NULL keys match nothing and go.
+
+    Establishments then meet their company in a single join. When one company, or the NULL
+    key, owns a large share of them, adaptive execution splits that partition over several
+    tasks, which it cannot do in a chain of joins that share one shuffle."""
+    first, *others = [t.filter(F.col("cnpj_basico").isNotNull()) for t in tables]
+    for other in others:
+        first = first.join(other, "cnpj_basico", "full_outer")
+    return first.withColumnRenamed("cnpj_basico", "_key")
+
+
 def _joined(tables: dict[str, DataFrame], partners: DataFrame | None = None) -> DataFrame:
     """Establishments left-joined to company, tax regime, legal nature, municipality and
     nested partners, all on exact text keys."""
     est = tables["estabelecimento"].alias("e")
     emp = tables["empresa"].select(
-        F.col("cnpj_basico").alias("_emp_key"), "razao_social", "natureza_juridica", "capital_social", "porte_empresa"
+        "cnpj_basico", "razao_social", "natureza_juridica", "capital_social", "porte_empresa"
     )
     simp = tables["simples"].select(
-        F.col("cnpj_basico").alias("_s_key"), "opcao_simples", "data_opcao_simples", "opcao_mei", "data_opcao_mei"
+        "cnpj_basico", "opcao_simples", "data_opcao_simples", "opcao_mei", "data_opcao_mei"
     )
     nat = tables["natureza"].select(F.col("codigo").alias("_nat_codigo"), F.col("descricao").alias("_nat_desc"))
     mun = tables["municipio"].select(F.col("codigo").alias("_mun_codigo"), F.col("descricao").alias("_mun_desc"))
     if partners is None:
         partners = nest_partners(tables["socio"], tables["qualificacao"])
-    part = partners.select(F.col("cnpj_basico").alias("_p_key"), "qsa")
+    companies = company_side(emp, simp, partners.select("cnpj_basico", "qsa"))
     return (
-        est.join(emp, F.col("e.cnpj_basico") == F.col("_emp_key"), "left")
-        .join(simp, F.col("e.cnpj_basico") == F.col("_s_key"), "left")
-        .join(part, F.col("e.cnpj_basico") == F.col("_p_key"), "left")
+        est.join(companies, F.col("e.cnpj_basico") == F.col("_key"), "left")
         .join(nat, F.col("natureza_juridica") == F.col("_nat_codigo"), "left")
         .join(mun, F.col("e.codigo_municipio") == F.col("_mun_codigo"), "left")
     )
@@ -295,11 +306,14 @@ def lookup_documents(tables: dict[str, DataFrame], requested: DataFrame) -> Data
         "left_semi",
     )
     companies = req.select(F.col("b").alias("cnpj_basico")).distinct()
-    restricted = dict(tables)
-    restricted["estabelecimento"] = est
-    for name in ("empresa", "simples", "socio"):
-        restricted[name] = tables[name].join(companies, "cnpj_basico", "left_semi")
-    return build_documents(restricted)
+    return build_documents(of_companies(tables, companies) | {"estabelecimento": est})
+
+
+def of_companies(tables: dict[str, DataFrame], companies: DataFrame) -> dict[str, DataFrame]:
+    """``tables`` with the company-level ones limited to the keys in ``companies``."""
+    return tables | {
+        name: tables[name].join(companies, "cnpj_basico", "left_semi") for name in ("empresa", "simples", "socio")
+    }
 
 
 # --------------------------------------------------------------- single-aspect views
@@ -311,17 +325,14 @@ def join_registry(tables: dict[str, DataFrame]) -> DataFrame:
     counts = (
         tables["socio"].filter(F.col("cnpj_basico").isNotNull())
         .groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("_n"))
-        .select(F.col("cnpj_basico").alias("_p_key"), "_n")
     )
     est = tables["estabelecimento"].alias("e")
-    emp = tables["empresa"].select(F.col("cnpj_basico").alias("_emp_key"), "razao_social", "natureza_juridica")
-    simp = tables["simples"].select(F.col("cnpj_basico").alias("_s_key"), "opcao_simples")
+    emp = tables["empresa"].select("cnpj_basico", "razao_social", "natureza_juridica")
+    simp = tables["simples"].select("cnpj_basico", "opcao_simples")
     nat = tables["natureza"].select(F.col("codigo").alias("_nat_codigo"), F.col("descricao").alias("natureza_descricao"))
     mun = tables["municipio"].select(F.col("codigo").alias("_mun_codigo"), F.col("descricao").alias("municipio_descricao"))
     j = (
-        est.join(emp, F.col("e.cnpj_basico") == F.col("_emp_key"), "left")
-        .join(simp, F.col("e.cnpj_basico") == F.col("_s_key"), "left")
-        .join(counts, F.col("e.cnpj_basico") == F.col("_p_key"), "left")
+        est.join(company_side(emp, simp, counts), F.col("e.cnpj_basico") == F.col("_key"), "left")
         .join(nat, F.col("natureza_juridica") == F.col("_nat_codigo"), "left")
         .join(mun, F.col("e.codigo_municipio") == F.col("_mun_codigo"), "left")
     )

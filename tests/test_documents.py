@@ -170,3 +170,41 @@ def test_canonical_partner_lists_before_join_equal_normalising_whole_documents(s
         per_document = documents.publishable(documents.document_records(case))
         assert per_company.exceptAll(per_document).count() == 0
         assert per_document.exceptAll(per_company).count() == 0
+
+
+def test_company_with_most_establishments_is_split_over_tasks(spark):
+    """70% of the establishments belong to one company; others have repeated, missing or NULL keys."""
+    est = [est_row(cnpj_basico="00000001" if i % 10 < 7 else f"{i % 50:08d}", cnpj_ordem=f"{i:04d}", logradouro=f"rua {i * 7919}") for i in range(4000)]
+    est.append(est_row(cnpj_basico=None))
+    emp = [{"cnpj_basico": f"{i:08d}", "razao_social": f"E{i}"} for i in range(1, 40)] + [
+        {"cnpj_basico": "00000009", "razao_social": "again"}, {"cnpj_basico": None, "razao_social": "none"}]
+    simp = [{"cnpj_basico": f"{i:08d}", "opcao_simples": "S"} for i in range(30, 50)] + [{"cnpj_basico": None, "opcao_simples": "N"}]
+    t = tables(spark, est, emp=emp, simp=simp, soc=[{"cnpj_basico": "00000001", "nome_socio": "A"}] * 2)
+    t["estabelecimento"] = t["estabelecimento"].repartition(16)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        built = documents.join_registry(t)
+        rows = built.collect()
+        assert "skew=true" in built._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    names, options = {}, {r["cnpj_basico"] for r in simp if r["cnpj_basico"]}
+    for r in emp:
+        names.setdefault(r["cnpj_basico"], []).append(r["razao_social"])
+    want = []
+    for e in est:
+        key = e["cnpj_basico"]
+        for name in names.get(key, [None]) if key else [None]:
+            cnpj = key + e["cnpj_ordem"] + e["cnpj_dv"] if key else None
+            want.append((cnpj, name, "S" if key in options else None, 2 if key == "00000001" else 0))
+    got = [(r["cnpj"], r["razao_social"], r["opcao_simples"], r["socios"]) for r in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
