@@ -60,24 +60,24 @@ def persist_state(spark: SparkSession, root: str, state_root: str | None = None)
     return state_store.load_state(spark, state_root)
 
 
-def change_set(items: DataFrame, state: DataFrame) -> DataFrame:
-    """One publishable row per changed key: ``(cnpj, hash, change, json)`` -- the
-    smallest changed hash of the key, with the smallest document text of that hash.
-
-    The documents are read once and shuffled once, on ``cnpj``: that partitioning serves
-    the de-duplication of (key, hash) pairs, the state comparison and the per-key choice.
-    """
-    bodies = (
-        items.filter(F.col("cnpj").isNotNull())
-        .select("cnpj", "hash", "json")
-        .repartition("cnpj")
-        .groupBy("cnpj", "hash")
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored at ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_bodies(changed: DataFrame, items: DataFrame) -> DataFrame:
+    """``changed`` keys ``(cnpj, hash, change)`` with the document text ``json`` of that hash,
+    the smallest if there are several.
+
+    ``changed`` should be a stored table: Spark then knows its size and, when few documents
+    changed, sends the keys to the bodies instead of shuffling every body."""
+    bodies = items.select(F.col("cnpj").alias("_cnpj"), F.col("hash").alias("_hash"), "json")
+    return (
+        changed.join(bodies, (F.col("cnpj") == F.col("_cnpj")) & (changed["hash"] == F.col("_hash")))
+        .groupBy("cnpj", "hash", "change")
         .agg(F.min("json").alias("json"))
     )
-    chosen = chg.classify(bodies, state).groupBy("cnpj").agg(
-        F.min(F.struct("hash", "json")).alias("_m"), F.min("change").alias("change")
-    )
-    return chosen.select("cnpj", F.col("_m.hash").alias("hash"), "change", F.col("_m.json").alias("json"))
 
 
 def publish_incremental(
@@ -92,18 +92,20 @@ def publish_incremental(
 ) -> DataFrame:
     """Publish the changes of ``items`` against ``state``; returns ``(cnpj, change)``.
 
+    ``items`` is read twice, first keys and hashes, then the changed bodies, so it should be
+    a stored table.
     The next state is saved as ``version`` when given, else as the next version number.
     Raises (leaving the saved state untouched) when any document write fails."""
-    fixed_path = f"{work.rstrip('/')}/change_set"
-    change_set(items, state).write.mode("overwrite").parquet(fixed_path)
-    fixed = spark.read.parquet(fixed_path)
+    work = work.rstrip("/")
+    changed = written(chg.changed_keys(chg.detect_changes(items, state)), f"{work}/changed_keys")
+    fixed = written(with_bodies(changed, items), f"{work}/change_set")
     keyed_store.assert_all_written(keyed_store.write_keyed_json(fixed, store))
-    next_state = chg.upsert_fingerprints(state, fixed.select("cnpj", "hash", "change"), run_ts)
+    next_state = chg.upsert_fingerprints(state, changed, run_ts)
     if version is None:
         state_store.save_state(next_state, state_root)
     else:
         state_store.save_state_version(next_state, state_root, version)
-    return fixed.select("cnpj", "change")
+    return changed.select("cnpj", "change")
 
 
 def publish_changes(
@@ -124,7 +126,8 @@ def publish_changes(
         state = state_store.load_state(spark, state_root)
     else:
         state = _prior_state(spark, root)
-    return publish_incremental(spark, _items(spark, root), state, store, state_root, work, run_ts)
+    items = written(_items(spark, root), f"{work}/documents")
+    return publish_incremental(spark, items, state, store, state_root, work, run_ts)
 
 
 def verify_store(items: DataFrame, keys: DataFrame, store: str) -> DataFrame:

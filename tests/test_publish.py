@@ -167,10 +167,11 @@ def test_change_set_matches_brute_force(spark):
         (None, "ffff", '{"v":7}'),
     ]
     state = [("00000000000101", "zzzz"), ("00000000000202", "cccc"), ("00000000000909", "yyyy")]
-    got = publish.change_set(
-        spark.createDataFrame(items, "cnpj string, hash string, json string"),
-        spark.createDataFrame(state, "cnpj string, hash string"),
-    ).collect()
+    documents = spark.createDataFrame(items, "cnpj string, hash string, json string")
+    changed = changes.changed_keys(
+        changes.detect_changes(documents, spark.createDataFrame(state, "cnpj string, hash string"))
+    )
+    got = publish.with_bodies(changed, documents).collect()
     stored = dict(state)
     want = {}
     for cnpj, h, js in items:
