@@ -82,8 +82,3 @@ def percent(numerator: Column, denominator: Column) -> Column:
     twice = F.lit(20000) * n + d
     hundredths = (twice - F.pmod(twice, F.lit(2) * d)) / (F.lit(2) * d)
     return F.when(d > 0, (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("double"))
-
-
-def round_decimal(value: Column, scale: int = 2) -> Column:
-    """Half-away-from-zero rounding of an exact decimal value, as double."""
-    return F.round(value, scale).cast("double")

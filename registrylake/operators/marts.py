@@ -44,9 +44,6 @@ def mean_of(amount_sum: Column, n: Column) -> Column:
 
 # ------------------------------------------------------------------------ company scores
 
-SIZE_POINTS = {"PEQUENA_EMPRESA": 15, "DEMAIS_EMPRESAS": 25}
-
-
 def score_companies(profile: DataFrame, ownership: DataFrame, as_of: str = rules.AS_OF) -> DataFrame:
     """Seven-term prospect score for active head offices, with segment and recommended
     action; rows scoring below 30 are dropped. Ownership columns stay NULL without partners."""

@@ -42,11 +42,11 @@ def closure_features(
     ``label`` 1.0 for closed and 0.0 for active."""
     est = establishments.filter(F.col("situacao_cadastral_desc").isin("ATIVA", "BAIXADA")).select(
         "cnpj_completo", "cnpj_basico", "tipo_estabelecimento", "situacao_cadastral_desc",
-        "data_inicio_atividade", "cnae_principal_codigo", "codigo_municipio", "email_clean",
+        "data_inicio_atividade", "data_situacao_cadastral", "cnae_principal_codigo", "codigo_municipio", "email_clean",
         "telefone1_formatado",
     )
     comp = companies.groupBy("cnpj_basico").agg(
-        F.first("porte_empresa_desc").alias("porte_empresa_desc"),
+        F.min("porte_empresa_desc").alias("porte_empresa_desc"),
         F.max("capital_social_valor").alias("capital_social_valor"),
     )
     reg = tax_regime.groupBy("cnpj_basico").agg(F.min("regime_tributario_atual").alias("regime_tributario_atual"))
@@ -61,6 +61,12 @@ def closure_features(
         .join(mun, est["codigo_municipio"] == mun["municipio_codigo"], "left")
     )
 
+    # A closed establishment stopped ageing when it closed.
+    closed_age = F.year("data_situacao_cadastral") - F.year("data_inicio_atividade")
+    age = F.when(F.col("situacao_cadastral_desc") == "BAIXADA", closed_age).otherwise(
+        dates.years_crossed("data_inicio_atividade", as_of)
+    )
+
     def cat(c: str):
         return F.coalesce(F.col(c), F.lit("NAO_INFORMADO")).alias(c)
 
@@ -70,9 +76,7 @@ def closure_features(
         F.log1p(F.greatest(F.coalesce(F.col("capital_social_valor").cast("double"), F.lit(0.0)), F.lit(0.0))).alias(
             "log_capital"
         ),
-        F.coalesce(dates.years_crossed("data_inicio_atividade", as_of).cast("double"), F.lit(0.0)).alias(
-            "anos_funcionamento"
-        ),
+        F.coalesce(age.cast("double"), F.lit(0.0)).alias("anos_funcionamento"),
         F.coalesce(F.col("total_socios").cast("double"), F.lit(0.0)).alias("total_socios"),
         F.coalesce(F.col("socios_pessoa_juridica").cast("double"), F.lit(0.0)).alias("socios_pessoa_juridica"),
         F.coalesce(F.col("is_tech_sector"), F.lit(False)).cast("double").alias("is_tech"),

@@ -20,10 +20,15 @@ DEFAULT_RUN_TS = "2025-01-15 00:00:00"
 
 
 class Staged:
-    """Lazily staged tables of one snapshot."""
+    """Lazily staged tables of one snapshot, with the date that ages and reports refer to and
+    the share capital from which a company counts as well funded."""
 
-    def __init__(self, spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS):
+    def __init__(
+        self, spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
+        as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL,
+    ):
         self.spark, self.root, self.run_ts = spark, root, run_ts
+        self.as_of, self.min_capital = as_of, min_capital
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -46,10 +51,10 @@ class Staged:
     def municipalities(self) -> DataFrame:
         return staging.stage_municipalities(self.raw("municipio"))
 
-    def profile(self, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL) -> DataFrame:
+    def profile(self) -> DataFrame:
         return profile.company_profile(
             self.establishments(), self.companies(), self.activities(), self.municipalities(),
-            self.tax_regime(), as_of=as_of, min_capital=min_capital,
+            self.tax_regime(), as_of=self.as_of, min_capital=self.min_capital,
         )
 
     def ownership(self) -> DataFrame:
@@ -92,16 +97,20 @@ def stage_municipalities(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------------- intermediate
 
 
-def company_profile(spark: SparkSession, root: str) -> DataFrame:
-    return Staged(spark, root).profile()
+def company_profile(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return Staged(spark, root, as_of=as_of, min_capital=min_capital).profile()
 
 
 def ownership_structure(spark: SparkSession, root: str) -> DataFrame:
     return Staged(spark, root).ownership()
 
 
-def company_dimension(spark: SparkSession, root: str) -> DataFrame:
-    st = Staged(spark, root)
+def company_dimension(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    st = Staged(spark, root, as_of=as_of, min_capital=min_capital)
     return profile.company_dimension(st.profile(), st.ownership())
 
 
@@ -109,74 +118,110 @@ def company_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_companies(st: Staged) -> DataFrame:
-    return marts.score_companies(st.profile(), st.ownership())
+    return marts.score_companies(st.profile(), st.ownership(), as_of=st.as_of)
 
 
-def score_companies(spark: SparkSession, root: str) -> DataFrame:
-    return marts.order_scored(scored_companies(Staged(spark, root)))
+def score_companies(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.order_scored(scored_companies(Staged(spark, root, as_of=as_of, min_capital=min_capital)))
 
 
-def top_prospects(spark: SparkSession, root: str) -> DataFrame:
+def top_prospects(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
     """The 100 best prospects with high or medium potential and an e-mail address."""
-    return marts.top_prospects(scored_companies(Staged(spark, root)), k=100)
+    return marts.top_prospects(scored_companies(Staged(spark, root, as_of=as_of, min_capital=min_capital)), k=100)
 
 
-def high_potential_companies(spark: SparkSession, root: str) -> DataFrame:
-    return marts.high_potential_companies(scored_companies(Staged(spark, root)))
+def high_potential_companies(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.high_potential_companies(scored_companies(Staged(spark, root, as_of=as_of, min_capital=min_capital)))
 
 
-def geo_sector_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return marts.order_distribution(marts.geo_sector_distribution(Staged(spark, root).profile()))
+def geo_sector_distribution(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.order_distribution(
+        marts.geo_sector_distribution(Staged(spark, root, as_of=as_of, min_capital=min_capital).profile(), as_of=as_of)
+    )
 
 
-def _markets(spark: SparkSession, root: str) -> DataFrame:
-    return marts.market_metrics(Staged(spark, root).profile())
+def _markets(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.market_metrics(Staged(spark, root, as_of=as_of, min_capital=min_capital).profile())
 
 
-def market_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return marts.public_market_metrics(_markets(spark, root))
+def market_metrics(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.public_market_metrics(_markets(spark, root, as_of, min_capital))
 
 
-def scored_markets(spark: SparkSession, root: str) -> DataFrame:
-    return marts.score_markets(_markets(spark, root))
+def scored_markets(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.score_markets(_markets(spark, root, as_of, min_capital), as_of=as_of)
 
 
-def score_markets(spark: SparkSession, root: str) -> DataFrame:
-    return scored_markets(spark, root).orderBy(
+def score_markets(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return scored_markets(spark, root, as_of, min_capital).orderBy(
         F.col("score_oportunidade").desc(), F.col("empresas_qualificadas").desc(), F.col("ranking_geral")
     )
 
 
-def best_expansion_markets(spark: SparkSession, root: str) -> DataFrame:
-    return marts.best_expansion_markets(scored_markets(spark, root))
+def best_expansion_markets(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.best_expansion_markets(scored_markets(spark, root, as_of, min_capital))
 
 
-def regional_opportunities(spark: SparkSession, root: str) -> DataFrame:
-    return marts.regional_opportunities(scored_markets(spark, root))
+def regional_opportunities(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.regional_opportunities(scored_markets(spark, root, as_of, min_capital))
 
 
-def _cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return marts.kpi_cohorts_exact(Staged(spark, root).profile())
+def _cohorts(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.kpi_cohorts_exact(
+        Staged(spark, root, as_of=as_of, min_capital=min_capital).profile(), as_of=as_of
+    )
 
 
-def kpi_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return marts.kpi_cohorts(_cohorts(spark, root))
+def kpi_cohorts(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.kpi_cohorts(_cohorts(spark, root, as_of, min_capital))
 
 
-def kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return marts.order_kpis(marts.kpi_dashboard(_cohorts(spark, root)))
+def kpi_dashboard(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.order_kpis(marts.kpi_dashboard(_cohorts(spark, root, as_of, min_capital), as_of=as_of))
 
 
-def national_vs_regional(spark: SparkSession, root: str) -> DataFrame:
-    return marts.national_vs_regional(marts.kpi_dashboard(_cohorts(spark, root)))
+def national_vs_regional(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    return marts.national_vs_regional(marts.kpi_dashboard(_cohorts(spark, root, as_of, min_capital), as_of=as_of))
 
 
-def partner_turnover(spark: SparkSession, root: str) -> DataFrame:
+def partner_turnover(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
     """Partners entering active companies per year, company size and sector."""
-    st = Staged(spark, root)
+    st = Staged(spark, root, as_of=as_of, min_capital=min_capital)
     return marts.partner_turnover(st.partners(), st.profile())
 
 
-def tech_share_by_state(spark: SparkSession, root: str) -> DataFrame:
-    st = Staged(spark, root)
+def tech_share_by_state(
+    spark: SparkSession, root: str, as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL
+) -> DataFrame:
+    st = Staged(spark, root, as_of=as_of, min_capital=min_capital)
     return marts.tech_share_by_state(profile.company_dimension(st.profile(), st.ownership()))

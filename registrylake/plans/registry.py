@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrylake import schemas
+from registrylake import rules, schemas
 from registrylake.operators import documents as docs
 from registrylake.operators import graph, marts, profile, quality, registry_stats, sketches, staging
 from registrylake.plans import models
 from registrylake.plans.documents import DOCUMENT_TABLES
-from registrylake.plans.publish import utc_iso
+from registrylake.plans.publish import utc_iso, written
 from registrylake.session import fresh_dir
 from registrylake.sources import archives as zips
 from registrylake.sources import links
@@ -178,28 +178,33 @@ MODEL_TABLES = [
 ]
 
 
-def model_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    st = models.Staged(spark, root)
-    prof = st.profile()
+def model_frames(st: models.Staged, prof: DataFrame) -> dict[str, DataFrame]:
+    """The stored models of one snapshot, from its company profile."""
     own = st.ownership()
     return {
         "dim_empresas": profile.company_dimension(prof, own),
-        "segmentacao_empresas": marts.score_companies(prof, own),
-        "distribuicao_geografica_setorial": marts.geo_sector_distribution(prof),
-        "oportunidades_mercado": marts.score_markets(marts.market_metrics(prof)),
-        "kpis_dashboard": marts.kpi_dashboard(marts.kpi_cohorts_exact(prof)),
+        "segmentacao_empresas": marts.score_companies(prof, own, as_of=st.as_of),
+        "distribuicao_geografica_setorial": marts.geo_sector_distribution(prof, as_of=st.as_of),
+        "oportunidades_mercado": marts.score_markets(marts.market_metrics(prof), as_of=st.as_of),
+        "kpis_dashboard": marts.kpi_dashboard(marts.kpi_cohorts_exact(prof, as_of=st.as_of), as_of=st.as_of),
         "stg_cnae": staging.stage_activities(st.raw("cnae")),
         "stg_municipios": staging.stage_municipalities(st.raw("municipio")),
     }
 
 
-def materialize_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Overwrite the seven stored models under ``out`` and report their row counts, read
-    back from the stored tables. The staged entity tables and the two intermediate models
-    stay lazy views."""
+def materialize_models(
+    spark: SparkSession, root: str, out: str | None = None,
+    as_of: str = rules.AS_OF, min_capital: int = rules.MIN_CAPITAL,
+) -> DataFrame:
+    """Overwrite the seven stored models under ``out`` for the analysis date ``as_of`` and
+    report their row counts, read back from the stored tables. The staged entity tables stay
+    lazy views; the company profile, which five models read, is joined once into a working
+    table."""
     out = out or fresh_dir(spark, "models")
+    st = models.Staged(spark, root, as_of=as_of, min_capital=min_capital)
+    prof = written(st.profile(), fresh_dir(spark, "profile"))
     rows = []
-    for name, df in model_frames(spark, root).items():
+    for name, df in model_frames(st, prof).items():
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 from registrylake.operators import marts
+from registrylake.plans import registry
 
 
 def test_partner_turnover_matches_brute_force(spark):
@@ -55,3 +56,15 @@ def test_partner_turnover_matches_brute_force(spark):
     want = {g: (*v, len(want_companies[g])) for g, v in want_rows.items()}
     assert got == want
     assert got[(2020, "MICRO_EMPRESA", "COMERCIO")] == (2, 2, 0, 0, 1)
+
+
+def test_stored_models_follow_the_analysis_date_and_least_capital(spark, sf001, scratch):
+    for as_of, least in (("2025-01-15", 10000), ("2027-06-30", 10**12)):
+        out = f"{scratch}/{as_of}"
+        report = {r["model"]: r["rows"] for r in registry.materialize_models(spark, sf001, out, as_of, least).collect()}
+        dim = spark.read.parquet(f"{out}/dim_empresas")
+        assert report["dim_empresas"] == dim.count() > 0
+        assert {r[0].isoformat() for r in dim.select("data_processamento").distinct().collect()} == {as_of}
+        assert (dim.filter("is_capital_significativo").count() > 0) == (least == 10000)
+        wrong_age = dim.filter(f"anos_funcionamento <> {as_of[:4]} - year(data_inicio_atividade)")
+        assert wrong_age.count() == 0
