@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrylake.functions import keys, text
@@ -151,18 +151,16 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def partner_identities(socio: DataFrame) -> DataFrame:
+def partner_identities(socio: DataFrame, *measures: Column) -> DataFrame:
     """Distinct ``(cnpj_basico, identity)`` of individual partners: whitespace-collapsed,
-    upper-cased name plus trimmed document; rows missing either part are ignored."""
+    upper-cased name plus trimmed document; rows missing either part are ignored.
+    ``measures`` are aggregates over the partner rows of each."""
     name = F.upper(text.collapse_whitespace("nome_socio"))
     doc = F.trim(F.col("cnpj_cpf_socio"))
     rows = socio.filter((F.col("identificador_socio") == "2") & keys.valid_company_key("cnpj_basico"))
-    return (
-        rows.select("cnpj_basico", name.alias("nome"), doc.alias("doc"))
-        .filter(F.col("nome").isNotNull() & (F.col("nome") != "") & F.col("doc").isNotNull() & (F.col("doc") != ""))
-        .select("cnpj_basico", F.struct("nome", "doc").alias("identity"))
-        .distinct()
-    )
+    known = rows.filter((name != "") & (doc != ""))
+    pairs = known.groupBy("cnpj_basico", F.struct(name.alias("nome"), doc.alias("doc")).alias("identity"))
+    return pairs.agg(*measures) if measures else pairs.agg(F.lit(1)).select("cnpj_basico", "identity")
 
 
 def shared_partners(socio: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrylake import rules
 from registrylake.functions import dates, identifiers, keys
 
 
@@ -150,3 +151,44 @@ def closures_by_month(estabelecimento: DataFrame, motivo: DataFrame) -> DataFram
     m = motivo.select(F.col("codigo").alias("_m_codigo"), F.col("descricao").alias("motivo"))
     j = rows.join(m, rows["motivo_situacao_cadastral"] == m["_m_codigo"], "left")
     return j.groupBy("uf", "month", "motivo").agg(F.count(F.lit(1)).alias("closures"))
+
+
+# ------------------------------------------------------------------------------ survival
+
+
+def business_survival(estabelecimento: DataFrame, activities: DataFrame, as_of: str = rules.AS_OF) -> DataFrame:
+    """Kaplan-Meier curve per economic sector: ``at_risk``, ``closures`` and the share still
+    open after each completed year of life. Establishments open at ``as_of`` count until then;
+    exact repeats count once; lives without a valid start or end are left out.
+
+    Lives are counted per sector and age first, so the running figures see a few rows."""
+    today = F.lit(as_of).cast("date")
+    start, status_date = dates.parse_date("data_inicio_atividade"), dates.parse_date("data_situacao_cadastral")
+    # A digest stands for the whole row, so repeats are found without shuffling every column.
+    lives = estabelecimento.select(
+        F.md5(F.to_json(F.struct(*estabelecimento.columns))).alias("row"), "cnae_principal", start.alias("start"),
+        F.coalesce(F.col("situacao_cadastral").isin("08", "8"), F.lit(False)).alias("closed"), status_date.alias("end"),
+    ).distinct().filter((F.col("start") <= today) & (~F.col("closed") | (F.col("end") >= F.col("start"))))
+    ended = F.col("closed") & (F.col("end") <= today)
+    lives = lives.select("cnae_principal", "start", ended.alias("ended"), F.when(ended, F.col("end")).otherwise(today).alias("end"))
+    day_of_year = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    age = F.year("end") - F.year("start") - (day_of_year("end") < day_of_year("start")).cast("int")
+    sectors = activities.select(F.col("cnae_codigo").cast("string").alias("_code"), "setor_economico")
+    counts = (
+        lives.groupBy("cnae_principal", age.alias("year"))
+        .agg(F.count(F.lit(1)).alias("lives"), F.count_if("ended").alias("closures"))
+        .join(sectors, F.col("cnae_principal") == F.col("_code"), "left")
+        .select("setor_economico", "year", "lives", "closures")
+    )
+    years = counts.groupBy("setor_economico").agg(F.max("year").alias("last")).select(
+        "setor_economico", F.explode(F.sequence(F.lit(0), "last")).alias("year"), F.lit(0).alias("lives"), F.lit(0).alias("closures")
+    )
+    yearly = counts.unionByName(years).groupBy("setor_economico", "year").agg(
+        F.sum("lives").alias("lives"), F.sum("closures").alias("closures")
+    )
+    by_year = Window.partitionBy("setor_economico").orderBy("year")
+    at_risk = F.sum("lives").over(by_year.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return yearly.withColumn("at_risk", at_risk).select(
+        "setor_economico", "year", "at_risk", "closures",
+        F.product(1 - F.col("closures") / F.col("at_risk")).over(by_year).alias("survival"),
+    )

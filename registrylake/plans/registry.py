@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from registrylake import rules, schemas
 from registrylake.operators import documents as docs
-from registrylake.operators import graph, marts, profile, quality, registry_stats, sketches, staging
+from registrylake.operators import graph, marts, ownership_reports, profile, quality, registry_stats, sketches, staging
 from registrylake.plans import models
 from registrylake.plans.documents import DOCUMENT_TABLES
 from registrylake.plans.publish import utc_iso, written
@@ -91,6 +91,13 @@ def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
     return registry_stats.closures_by_month(read_table(spark, root, "estabelecimento"), read_table(spark, root, "motivo"))
 
 
+def business_survival(spark: SparkSession, root: str, as_of: str = rules.AS_OF) -> DataFrame:
+    """Share of establishments still open after each year of life, per economic sector."""
+    return registry_stats.business_survival(
+        read_table(spark, root, "estabelecimento"), models.Staged(spark, root).activities(), as_of
+    )
+
+
 # ----------------------------------------------------------------------------- graphs
 
 
@@ -106,6 +113,19 @@ def shared_partners(spark: SparkSession, root: str) -> DataFrame:
     return graph.shared_partners(read_table(spark, root, "socio"))
 
 
+def market_concentration_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each state's active companies held by its economic groups, largest first."""
+    groups = graph.company_groups(read_table(spark, root, "socio"))
+    presence = ownership_reports.group_presence(models.Staged(spark, root).profile(), groups)
+    ordered = written(ownership_reports.in_rank_order(presence), fresh_dir(spark, "group-ranks"))
+    return ownership_reports.market_concentration(ordered)
+
+
+def partner_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Companies of every individual partner."""
+    return ownership_reports.partner_portfolios(read_table(spark, root, "socio"), models.Staged(spark, root).profile())
+
+
 # ---------------------------------------------------------------------------- sketches
 
 
