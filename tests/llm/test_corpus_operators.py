@@ -242,3 +242,9 @@ def test_pipeline_keeps_clean_documents(spark, sf01):
     toxic = spark.read.parquet(f"{sf01}/labels.parquet").filter("toxic = 1")
     assert packed.join(toxic, "doc_id", "left_semi").count() == 0
     assert packed.select("doc_id").distinct().count() > 700
+
+
+def test_assignment_names_match_in_either_case_of_ascii_only():
+    # Made-up values; the long s and the Kelvin sign are other letters, not cases of s and k.
+    assert [k for _, _, k in secret_scan.known_spans("SeCrEt: Abcdefgh-Ijkl")] == ["assign"]
+    assert secret_scan.known_spans("\u017fecret: Abcdefgh-Ijkl to\u212aen=Abcdefgh-Ijkl") == []
