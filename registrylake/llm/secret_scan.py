@@ -2,11 +2,12 @@
 
 Known forms are assignments (``password = ...``), access keys and hexadecimal digests. Other
 long tokens of mixed letters and digits are judged by a battery of randomness tests. The
-token's encoding (hexadecimal, upper-case base 32, alphanumeric, base 64) is inferred from
-its characters, and under the hypothesis of independent uniform draws from that alphabet each
-test gives a probability: chi-squared uniformity over equal parts of the alphabet, runs above
-and below its middle, and lag-one serial correlation. The smallest, corrected for three
-tests, is the token's p-value. Keys have p-values spread evenly; words, identifiers and paths
+token's encoding (hexadecimal, base 32 and base 36 in either case, alphanumeric, base 64) is
+inferred from its characters, and under the hypothesis of independent uniform draws from that
+alphabet each test gives a probability: chi-squared uniformity over equal parts of the alphabet
+and over letters common in words, other letters and digits, runs above and below the alphabet's
+middle, and lag-one serial correlation. The smallest, corrected for the number of tests, is the
+token's p-value. Keys have p-values spread evenly; words, identifiers and paths
 crowd near zero, the more so the longer they are. So for each length class the p-values of
 the whole corpus are counted, the even share is estimated from their upper half, and the
 threshold is the lowest above which the excess over that share (tokens falsely taken for
@@ -36,14 +37,23 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _LEAST_VALUE = 12
 KINDS = ("assign", "access", "hex", "random")
 
-#: Encodings tried in this order, with their alphabets in value order.
+#: Encodings tried in this order, with their alphabets in value order. A smaller alphabet comes
+#: before those that hold it: a key that happens to fit it is as uniform there.
 ALPHABETS = {
     "hex": "0123456789ABCDEF",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "lower hex": "0123456789abcdef",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "lower base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
 _VALUES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
+#: Letters that make up most of words and identifiers.
+_COMMON = set("acdeilnorstACDEILNORST")
+_SORTS = {name: np.array([0 if c in _COMMON else 1 if c.isalpha() else 2 for c in letters]) for name, letters in ALPHABETS.items()}
+_SEPARATORS = str.maketrans("", "", "-_")
 #: Share of reported random tokens that may be none.
 FALSE_SHARE = 0.05
 _STEPS = 50
@@ -54,20 +64,39 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _evenness(part: np.ndarray, share: np.ndarray) -> float:
+    """P-value of chi-squared over parts with these expected shares: Wilson-Hilferty turns it
+    into a normal deviate."""
+    expected, k = len(part) * share, len(share) - 1
+    chi = float((((np.bincount(part, minlength=k + 1) - expected) ** 2) / expected).sum())
+    return 0.5 * math.erfc((((chi / k) ** (1 / 3) - (1 - 2 / (9 * k))) / math.sqrt(2 / (9 * k))) / math.sqrt(2))
+
+
+def _encoding(token: str) -> tuple[str | None, str]:
+    """Name of the first alphabet that holds the token, and its characters without padding.
+    Hexadecimal keys may be written in groups."""
+    letters = token.rstrip("=")
+    digits = letters.translate(_SEPARATORS)
+    for name, values in _VALUES.items():
+        held = digits if name.endswith("hex") else letters
+        if all(c in values for c in held):
+            return name, held
+    return None, letters
+
+
 def randomness(token: str) -> float:
     """P-value of the battery: small when ``token`` is no independent uniform draw."""
-    letters = token.rstrip("=")
-    values = next((v for v in _VALUES.values() if all(c in v for c in letters)), None)
-    if values is None or len(letters) < 8:
+    name, letters = _encoding(token)
+    if name is None or len(letters) < 8:
         return 0.0
-    x = np.array([values[c] for c in letters], dtype=float)
+    values = _VALUES[name]
+    place = np.array([values[c] for c in letters])
+    x = place.astype(float)
     n, size = len(x), len(values)
-    # Uniformity: Wilson-Hilferty turns chi-squared into a normal deviate.
-    part = (x * _PARTS // size).astype(int)
-    share = np.bincount((np.arange(size) * _PARTS // size), minlength=_PARTS) / size
-    chi = float((((np.bincount(part, minlength=_PARTS) - n * share) ** 2) / (n * share)).sum())
-    k = _PARTS - 1
-    uniform = 0.5 * math.erfc((((chi / k) ** (1 / 3) - (1 - 2 / (9 * k))) / math.sqrt(2 / (9 * k))) / math.sqrt(2))
+    parts = np.arange(size) * _PARTS // size
+    tests = [_evenness(parts[place], np.bincount(parts) / size)]
+    if not name.endswith("hex"):
+        tests.append(_evenness(_SORTS[name][place], np.bincount(_SORTS[name]) / size))
     # Runs above and below the middle of the alphabet.
     high = x >= size / 2
     a, b = int(high.sum()), int(n - high.sum())
@@ -75,10 +104,10 @@ def randomness(token: str) -> float:
         return 0.0
     mean = 2 * a * b / n + 1
     spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
-    runs = _two_sided((1 + int((high[1:] != high[:-1]).sum()) - mean) / spread)
+    tests.append(_two_sided((1 + int((high[1:] != high[:-1]).sum()) - mean) / spread))
     centred = x - x.mean()
-    serial = _two_sided(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9)) * math.sqrt(n))
-    return min(1.0, 3 * min(uniform, runs, serial))
+    tests.append(_two_sided(float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9)) * math.sqrt(n)))
+    return min(1.0, len(tests) * min(tests))
 
 
 def length_class(length: int) -> int:

@@ -183,6 +183,23 @@ def test_known_secrets_and_random_keys(spark):
     assert [rows[600 + i] for i in range(6)] == [[], ["assign:0:21"], ["access:0:18"], ["hex:0:16"], [], []]
 
 
+@pytest.mark.parametrize("name", secret_scan.ALPHABETS)
+@pytest.mark.parametrize("length", [20, 32, 40])
+def test_keys_of_every_alphabet_pass_for_random(name, length):
+    # Made-up keys.
+    rng = random.Random(length)
+    found = [secret_scan.randomness("".join(rng.choices(secret_scan.ALPHABETS[name], k=length))) for _ in range(400)]
+    assert np.mean([p >= 0.01 for p in found]) > 0.96
+    assert 0.5 < np.mean([p >= 0.5 for p in found]) < 0.75
+
+
+def test_random_keys_in_groups_and_identifiers():
+    # Made-up key and identifiers.
+    assert secret_scan.randomness("3f9c27ab-61d8-4e05-b7f2-90ac4d1e8b63") >= 0.01
+    names = ["test_convert_numeric_string_uint64", "decoder_merged_model_int8_path", "internationalization2024", "configurationsettings2"]
+    assert max(map(secret_scan.randomness, names)) < 0.05
+
+
 def test_secrets_are_masked(spark):
     out = secret_scan.mask_secrets(frame(spark, ["my secret=abcdefghijklmnop end", None])).orderBy("doc_id").collect()
     assert [r["text"] for r in out] == ["my [secret] end", None]
