@@ -11,7 +11,9 @@ token's p-value. Keys have p-values spread evenly; words, identifiers and paths
 crowd near zero, the more so the longer they are. So for each length class the p-values of
 the whole corpus are counted, the even share is estimated from their upper half, and the
 threshold is the lowest above which the excess over that share (tokens falsely taken for
-keys) stays within ``FALSE_SHARE`` of those reported.
+keys) stays within ``FALSE_SHARE`` of those reported. The share is taken at the upper end of its
+sampling error: a few keys, or a single one, are reported as they would be among many, at the
+price of a few identifiers in each length class.
 
 Odd input: a NULL text has no secrets; repeated rows stay; tokens of any length are read
 whole; an empty table gives an empty result.
@@ -166,7 +168,9 @@ def token_thresholds(docs: DataFrame, text: str = "text", false_share: float = F
     out = {}
     for kind, n in steps.items():
         above = n[::-1].cumsum()[::-1]
-        even = 2 * n[_STEPS // 2 :].sum() / _STEPS
+        # Upper end of the number of keys with p-values in the upper half: three where none was seen.
+        upper = n[_STEPS // 2 :].sum() + 1
+        even = 2 * (upper + 2 * math.sqrt(upper)) / _STEPS
         excess = above - even * (_STEPS - np.arange(_STEPS))
         allowed = np.flatnonzero((excess <= false_share * above) & (above > 0))
         out[kind] = max(float(allowed[0]), 0.5) / _STEPS if len(allowed) else 1.1

@@ -200,6 +200,18 @@ def test_random_keys_in_groups_and_identifiers():
     assert max(map(secret_scan.randomness, names)) < 0.05
 
 
+def test_a_lone_random_key_is_reported(spark):
+    # Made-up keys; the first whose p-value is near 0.3.
+    rng = random.Random(2)
+    drawn = ("".join(rng.choices(secret_scan.ALPHABETS["alphanumeric"], k=40)) for _ in range(10_000))
+    key = next(k for k in drawn if 0.29 < secret_scan.randomness(k) < 0.31)
+    words = [f"path build_{i}_release_{i}_candidate_final_{i} end" for i in range(50)]
+    for texts in ([f"see {key} now"], [f"see {key} now", *words]):
+        rows = secret_scan.find_secrets(frame(spark, texts)).orderBy("doc_id").collect()
+        assert rows[0]["secrets"] == ["random:4:44"]
+    assert secret_scan.mask_secrets(frame(spark, [f"see {key} now"])).first()["text"] == "see [secret] now"
+
+
 def test_secrets_are_masked(spark):
     out = secret_scan.mask_secrets(frame(spark, ["my secret=abcdefghijklmnop end", None])).orderBy("doc_id").collect()
     assert [r["text"] for r in out] == ["my [secret] end", None]
