@@ -1,6 +1,7 @@
 """Near-duplicate vectors found by searching a robust-pruned flat neighbour graph.
 
-Vectors are dealt to overlapping shards, those of their nearest centroids. Inside a shard the
+Every vector has a home shard, that of its nearest centroid, and visits the others whose border
+is near enough for a link to cross it. Inside a shard the
 graph is built piece by piece: overlapping clusters each give their members a pruned list of
 neighbours (a candidate goes when a chosen neighbour is clearly nearer to it than the vector
 is, as in DiskANN, Subramanya et al., 2019) with a few far links, and the lists are united.
@@ -8,11 +9,12 @@ Every vector is then searched in its home shard: a greedy beam from the nearest
 vector's own node, and from each node within the radius on to its neighbours until the radius
 brings nothing new. Links are verified by cosine in double precision.
 
-The recall is audited: a bounded sample of vectors is compared with all others by brute force,
-and while the search misses too many links, the shards overlap more.
+The recall is audited: a bounded sample of vectors is compared with all others by brute force.
+The share of linked vectors that the search found is averaged over the sampled vectors, so small
+groups count as much as large ones, and while it is too low, vectors visit shards farther away.
 
-Equal vectors are one node with a weight, so copies cost nothing. A shard's task emits a count
-for each vector and a spanning forest of the links, never the pairs.
+Equal vectors are one node with a weight, so copies cost nothing. A task emits a count for each
+vector and a spanning forest of the links, never the pairs.
 
 Odd input: vectors that are NULL, zero, or hold NULL or non-finite components link with nothing;
 vectors of different lengths never link; repeated rows count as vectors of their own; an empty
@@ -38,8 +40,10 @@ LEAST_COSINE = 0.9
 SHARD_VECTORS = 4096
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE_VECTORS = 20_000
-AUDITED_VECTORS = 256
+AUDITED_VECTORS = 1024
 LEAST_RECALL = 0.99
+#: How far from a border vectors visit at first, in standard deviations of a random link across it.
+_VISIT = 2.5
 _CLUSTER = 1024
 _NEAR, _FAR, _CANDIDATES = 16, 4, 40
 _PRUNE = 1.2
@@ -173,21 +177,23 @@ def search(x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.nd
 
 def _searcher(least: float):
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Search of one shard: weight of each home vector's links, and a link to its group."""
+        """Search of one shard: number and weight of each home
+        vector's links, and a link to its group."""
         exact = np.stack(pdf["unit"].to_numpy())
         x = exact.astype(np.float32)
         weight, node = pdf["weight"].to_numpy(), pdf["node"].to_numpy()
-        graph, medoids = build_graph(x)
-        labels, linked = np.arange(len(x)), np.zeros(len(x), np.int64)
-        home = np.flatnonzero(pdf["home"].to_numpy())
-        for a, b in search(x, graph, medoids, home, least - 1e-4):
+        labels, near, linked = np.arange(len(x)), np.zeros(len(x), np.int64), np.zeros(len(x), np.int64)
+        home = pdf["home"].to_numpy()
+        pairs = search(x, *build_graph(x), np.flatnonzero(home), least - 1e-4)
+        for a, b in pairs:
             for part in range(0, len(a), _FRONTIER):
                 i, j = a[part : part + _FRONTIER], b[part : part + _FRONTIER]
                 true = (np.einsum("nd,nd->n", exact[i], exact[j]) >= least) & (i != j)
                 i, j = i[true], j[true]
+                near += np.bincount(i, minlength=len(x))
                 np.add.at(linked, i, weight[j])
                 labels = merge_labels(labels, i, j)
-        return pd.DataFrame({"node": node, "home": pdf["home"], "links": linked, "group": node[labels]})
+        return pd.DataFrame({"node": node, "home": home, "near": near, "links": linked, "group": node[labels]})
 
     return links
 
@@ -208,31 +214,42 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], overlap: int) -> DataFrame:
-    """One row for each node and shard: those of its ``overlap`` nearest centroids, home first."""
+def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], least: float, visit: float) -> DataFrame:
+    """One row for each node and shard: its home, and those whose border is so near. A vector that
+    links across a border is no farther from it than the link is long, so at that distance no link
+    is missed."""
+    length = math.sqrt(max(0.0, 2 - 2 * least))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for size, rows in pdf.groupby(pdf["unit"].map(len)):
                 near = np.stack(rows["unit"].to_numpy()) @ middles[size].T
-                order = np.argsort(-near, axis=1, kind="stable")[:, :overlap]
-                for k in range(order.shape[1]):
-                    yield rows.assign(shard=[f"{size}:{c}" for c in order[:, k]], home=k == 0)
+                homes = near.argmax(axis=1)
+                between = np.sqrt(np.maximum(2 - 2 * middles[size] @ middles[size].T, 1e-12))
+                border = (near.max(axis=1)[:, None] - near) / between[homes]
+                row, shard = np.nonzero(border <= length * min(1.0, visit / math.sqrt(size)) + 1e-9)
+                for lo in range(0, len(row), len(rows)):
+                    i, c = row[lo : lo + len(rows)], shard[lo : lo + len(rows)]
+                    yield rows.iloc[i].assign(shard=[f"{size}:{k}" for k in c], home=c == homes[i])
 
     return nodes.select("node", "weight", "unit").mapInPandas(deal, "node long, weight long, unit array<double>, shard string, home boolean")
 
 
-def _true_links(nodes: DataFrame, asked: dict[int, np.ndarray], least: float) -> DataFrame:
-    """Weight of the links of each asked vector, against all nodes."""
+def _true_links(nodes: DataFrame, asked: list, least: float) -> dict[int, int]:
+    """Number of other nodes that each asked node links with, against all nodes."""
+    units = _by_size(asked)
+    ids = {size: np.array([r["node"] for r in asked if len(r["unit"]) == size]) for size in units}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for size, rows in pdf.groupby(pdf["unit"].map(len)):
-                if size in asked:
-                    near = asked[size] @ np.stack(rows["unit"].to_numpy()).T >= least
-                    yield pd.DataFrame({"n": [int((near * rows["weight"].to_numpy()).sum())]})
+                if size in units:
+                    near = units[size] @ np.stack(rows["unit"].to_numpy()).T >= least
+                    near &= ids[size][:, None] != rows["node"].to_numpy()
+                    yield pd.DataFrame({"node": ids[size], "n": near.sum(axis=1)}).query("n > 0")
 
-    return nodes.select("unit", "weight").mapInPandas(compare, "n long").agg(F.sum("n").alias("n"))
+    counts = nodes.select("node", "unit").mapInPandas(compare, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    return {r["node"]: r["n"] for r in counts.collect()}
 
 
 def _by_size(rows: list) -> dict[int, np.ndarray]:
@@ -243,25 +260,24 @@ def _by_size(rows: list) -> dict[int, np.ndarray]:
 
 
 def linked_nodes(nodes: DataFrame, least: float) -> tuple[DataFrame, float]:
-    """``node, home, links, group`` from the search of every shard, and the audited recall."""
+    """``node, home, near, links, group`` from every task of the search, and the audited recall."""
     total = nodes.count()
     sample = nodes.orderBy(F.xxhash64("node")).select("node", "unit", "weight").limit(SAMPLE_VECTORS).collect()
     shards = max(1, math.ceil(total / SHARD_VECTORS))
     units = _by_size(sample)
     lengths = {r["n"] for r in nodes.select(F.size("unit").alias("n")).distinct().collect()}
-    middles = {n: centroids(units[n], shards) if n in units else np.ones((1, n)) for n in lengths}
-    asked = sample[:AUDITED_VECTORS]
-    true = (_true_links(nodes, _by_size(asked), least).first()["n"] or 0) - sum(r["weight"] for r in asked)
-    overlap = min(2, shards)
+    middles = {n: centroids(units[n], shards) if n in units else np.ones((1, n)) / math.sqrt(n) for n in lengths}
+    true = _true_links(nodes, sample[:AUDITED_VECTORS], least)
+    visit = _VISIT
     while True:
-        searched = _dealt(nodes, middles, overlap).groupBy("shard").applyInPandas(_searcher(least), "node long, home boolean, links long, group long")
-        links = stored(searched, "vector-links")
-        ids = [r["node"] for r in asked]
-        found = links.filter(F.col("home") & F.col("node").isin(ids)).agg(F.sum("links").alias("n")).first()["n"] or 0
-        recall = found / true if true > 0 else 1.0
-        if recall >= LEAST_RECALL or overlap >= shards:
-            return links, min(1.0, float(recall))
-        overlap = min(shards, 2 * overlap)
+        tasks = _dealt(nodes, middles, least, visit).groupBy("shard")
+        links = stored(tasks.applyInPandas(_searcher(least), "node long, home boolean, near long, links long, group long"), "vector-links")
+        asked = links.filter(F.col("home") & F.col("node").isin(list(true))).groupBy("node").agg(F.sum("near").alias("n")).collect()
+        found = {r["node"]: r["n"] for r in asked}
+        recall = float(np.mean([min(1.0, found.get(node, 0) / n) for node, n in true.items()])) if true else 1.0
+        if recall >= LEAST_RECALL or visit >= math.sqrt(max(lengths, default=0)) or all(len(m) == 1 for m in middles.values()):
+            return links, recall
+        visit *= 1.5
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = LEAST_COSINE) -> DataFrame:
@@ -278,7 +294,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
     counted = (
         named.join(firsts, "component")
-        .join(links.filter("home").select("node", "links"), "node")
+        .join(links.filter("home").groupBy("node").agg(F.sum("links").alias("links")), "node")
         .select("node", (F.col("links") + F.col("weight") - 1).alias("n_links"), "component_id")
     )
     linked = units.select("key", "node").join(counted, "node").select("key", "n_links", "component_id")

@@ -253,6 +253,29 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def linked_by_hand(x):
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.9).sum(axis=1) - 1
+
+
+def vector_frame(spark, x):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+
+
+def test_small_groups_are_found_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 64)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1200, 64))
+    partners = base[:600] + 0.45 * rng.normal(size=(600, 64))
+    copies = np.repeat(base[-1:] + 0.1 * rng.normal(size=(2, 64)), 1000, axis=0)
+    x = np.vstack([base, partners, copies])
+    rows = vector_graph.near_duplicate_vectors(vector_frame(spark, x)).orderBy("vec_id").collect()
+    true = linked_by_hand(x)
+    small = np.flatnonzero((true > 0) & (true < 100))
+    assert len(small) > 500
+    assert np.mean([rows[i]["n_links"] / true[i] for i in small]) > 0.98
+
+
 def test_folds(spark):
     rows = spark.range(50).select("id", in_fold("id", 5, 0).alias("f")).collect()
     assert all(r["f"] == (zlib.crc32(str(r["id"]).encode()) % 5 == 0) for r in rows)
