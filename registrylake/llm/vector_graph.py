@@ -13,6 +13,10 @@ The recall is audited: a bounded sample of vectors is compared with all others b
 The share of linked vectors that the search found is averaged over the sampled vectors, so small
 groups count as much as large ones, and while it is too low, vectors visit shards farther away.
 
+A crowd of distinct near vectors has one centroid, however many they are. A shard that it makes
+too large for one task is split into blocks, and each pair of blocks is compared in a task of
+its own.
+
 Equal vectors are one node with a weight, so copies cost nothing. A task emits a count for each
 vector and a spanning forest of the links, never the pairs.
 
@@ -42,6 +46,10 @@ SHARD_VECTORS = 4096
 SAMPLE_VECTORS = 20_000
 AUDITED_VECTORS = 1024
 LEAST_RECALL = 0.99
+#: Vectors of a block; a shard of more than two blocks is compared in pairs of them.
+BLOCK_VECTORS = 16_384
+#: Centroids at least so similar are one.
+_ONE_CROWD = 0.95
 #: How far from a border vectors visit at first, in standard deviations of a random link across it.
 _VISIT = 2.5
 _CLUSTER = 1024
@@ -177,14 +185,17 @@ def search(x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.nd
 
 def _searcher(least: float):
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Search of one shard: number and weight of each home
+        """Search of one shard, or of a pair of its blocks: number and weight of each home
         vector's links, and a link to its group."""
         exact = np.stack(pdf["unit"].to_numpy())
         x = exact.astype(np.float32)
         weight, node = pdf["weight"].to_numpy(), pdf["node"].to_numpy()
         labels, near, linked = np.arange(len(x)), np.zeros(len(x), np.int64), np.zeros(len(x), np.int64)
         home = pdf["home"].to_numpy()
-        pairs = search(x, *build_graph(x), np.flatnonzero(home), least - 1e-4)
+        if pdf["low"].iloc[0] < 0:
+            pairs = search(x, *build_graph(x), np.flatnonzero(home), least - 1e-4)
+        else:
+            pairs = _block_pairs(x, home, pdf["block"].to_numpy(), pdf["low"].iloc[0], pdf["high"].iloc[0], least - 1e-4)
         for a, b in pairs:
             for part in range(0, len(a), _FRONTIER):
                 i, j = a[part : part + _FRONTIER], b[part : part + _FRONTIER]
@@ -198,6 +209,16 @@ def _searcher(least: float):
     return links
 
 
+def _block_pairs(x: np.ndarray, home: np.ndarray, block: np.ndarray, low: int, high: int, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (home vector, vector) across two blocks, or within one, by comparing all."""
+    for own, other in {(low, high), (high, low)}:
+        asked, others = np.flatnonzero(home & (block == own)), np.flatnonzero(block == other)
+        for lo in range(0, len(asked), _QUERIES):
+            q = asked[lo : lo + _QUERIES]
+            i, j = np.nonzero(x[q] @ x[others].T >= radius)
+            yield q[i], others[j]
+
+
 _USABLE = """size(v) > 0 and forall(v, e -> e is not null and not isnan(e) and abs(e) < double('infinity'))
     and exists(v, e -> e != 0)"""
 
@@ -214,6 +235,16 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def _leaders(middles: np.ndarray) -> np.ndarray:
+    """Centroids without those that share a crowd with an earlier one."""
+    middles = middles / np.maximum(np.linalg.norm(middles, axis=1, keepdims=True), 1e-12)
+    kept: list[int] = []
+    for c in range(len(middles)):
+        if not kept or (middles[kept] @ middles[c]).max() < _ONE_CROWD:
+            kept.append(c)
+    return middles[kept]
+
+
 def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], least: float, visit: float) -> DataFrame:
     """One row for each node and shard: its home, and those whose border is so near. A vector that
     links across a border is no farther from it than the link is long, so at that distance no link
@@ -235,6 +266,19 @@ def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], least: float, visit
     return nodes.select("node", "weight", "unit").mapInPandas(deal, "node long, weight long, unit array<double>, shard string, home boolean")
 
 
+def _in_tasks(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the pair of blocks ``low, high`` that a task compares; -1 for a whole shard."""
+    sizes = dealt.groupBy("shard").count().filter(F.col("count") > 2 * BLOCK_VECTORS).collect()
+    blocks = {r["shard"]: math.ceil(r["count"] / BLOCK_VECTORS) for r in sizes}
+    count = F.lit(1)
+    if blocks:
+        count = F.coalesce(F.create_map(*[F.lit(v) for pair in blocks.items() for v in pair])[F.col("shard")], count)
+    split = dealt.withColumn("blocks", count).withColumn("block", F.expr("cast(pmod(xxhash64(node, 1), blocks) as int)"))
+    pairs = F.expr("""case when blocks = 1 then array(struct(-1 as low, -1 as high)) else
+        transform(sequence(0, blocks - 1), b -> struct(least(b, block) as low, greatest(b, block) as high)) end""")
+    return split.withColumn("pair", F.explode(pairs)).select("node", "weight", "unit", "shard", "home", "block", "pair.low", "pair.high")
+
+
 def _true_links(nodes: DataFrame, asked: list, least: float) -> dict[int, int]:
     """Number of other nodes that each asked node links with, against all nodes."""
     units = _by_size(asked)
@@ -266,11 +310,11 @@ def linked_nodes(nodes: DataFrame, least: float) -> tuple[DataFrame, float]:
     shards = max(1, math.ceil(total / SHARD_VECTORS))
     units = _by_size(sample)
     lengths = {r["n"] for r in nodes.select(F.size("unit").alias("n")).distinct().collect()}
-    middles = {n: centroids(units[n], shards) if n in units else np.ones((1, n)) / math.sqrt(n) for n in lengths}
+    middles = {n: _leaders(centroids(units[n], shards)) if n in units else np.ones((1, n)) / math.sqrt(n) for n in lengths}
     true = _true_links(nodes, sample[:AUDITED_VECTORS], least)
     visit = _VISIT
     while True:
-        tasks = _dealt(nodes, middles, least, visit).groupBy("shard")
+        tasks = _in_tasks(_dealt(nodes, middles, least, visit)).groupBy("shard", "low", "high")
         links = stored(tasks.applyInPandas(_searcher(least), "node long, home boolean, near long, links long, group long"), "vector-links")
         asked = links.filter(F.col("home") & F.col("node").isin(list(true))).groupBy("node").agg(F.sum("near").alias("n")).collect()
         found = {r["node"]: r["n"] for r in asked}

@@ -276,6 +276,22 @@ def test_small_groups_are_found_beside_many_copies(spark, monkeypatch):
     assert np.mean([rows[i]["n_links"] / true[i] for i in small]) > 0.98
 
 
+def test_a_crowd_of_near_vectors_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(vector_graph, "BLOCK_VECTORS", 100)
+    sizes = []
+    applied = vector_graph.stored
+    monkeypatch.setattr(vector_graph, "stored", lambda df, purpose: sizes.append((purpose, applied(df, purpose))) or sizes[-1][1])
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(size=64) + 0.2 * rng.normal(size=(700, 64)), rng.normal(size=(300, 64))])
+    rows = vector_graph.near_duplicate_vectors(vector_frame(spark, x)).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in rows] == linked_by_hand(x).tolist()
+    assert {r["component_id"] for r in rows[:700]} == {0}
+    # Each vector of the crowd was compared in several tasks, not in one that holds them all.
+    links = [df for purpose, df in sizes if purpose == "vector-links"][-1]
+    assert links.filter("home").groupBy("node").count().agg(F.max("count")).first()[0] >= 7
+
+
 def test_folds(spark):
     rows = spark.range(50).select("id", in_fold("id", 5, 0).alias("f")).collect()
     assert all(r["f"] == (zlib.crc32(str(r["id"]).encode()) % 5 == 0) for r in rows)
