@@ -5,7 +5,8 @@ template length so that any notice lies wholly inside one. MinHash signatures of
 a template, one value a band, retrieve the templates that a window may hold. The number of
 bands follows from the smallest similarity that a window with a match can have, so that fewer
 than one match in ``1 / MISS`` is not retrieved. A retrieved template matches when at least 80 %
-of its shingles, compared as text, stand in the window.
+of its shingles, compared as text, stand in the window. Licences share much of their wording, so a
+match whose shingles all belong to a better match of the same document is dropped.
 
 Only texts that can match are cut: without one of a template's anchor words, chosen so that
 more than 20 % of its shingles hold one, too few of its shingles are left. All steps are
@@ -29,7 +30,26 @@ CONTAINMENT = 0.8
 #: Highest chance that no band of a matching window agrees with its template.
 MISS = 1e-6
 
-#: Notices as they are printed in files: identifier, text.
+#: Names by which notices of one line refer to a licence.
+NAMES = [
+    ("mit", "the MIT License"),
+    ("isc", "the ISC License"),
+    ("bsd-2-clause", "the BSD 2-Clause License"),
+    ("bsd-3-clause", "the BSD 3-Clause License"),
+    ("apache-2.0", "the Apache License, Version 2.0"),
+    ("apache-2.0", "the Apache License 2.0"),
+    ("mpl-2.0", "the Mozilla Public License 2.0"),
+    ("cc0-1.0", "CC0 1.0 Universal"),
+    *((f"cc-{kind.lower()}-{version}", f"CC {kind} {version}") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")),
+    *(
+        (f"{short}-{version}", f"the GNU {kind}General Public License{join}{version.removesuffix('.0')}")
+        for short, kind, versions in (("gpl", "", "1.0 2.0 3.0"), ("lgpl", "Lesser ", "2.1 3.0"), ("agpl", "Affero ", "3.0"))
+        for version in versions.split()
+        for join in (", version ", " v")
+    ),
+]
+
+#: Notices as they are printed in files: identifier, text. A licence may have several.
 TEMPLATES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("mit", "Released under the MIT License"),
@@ -40,6 +60,14 @@ TEMPLATES = [
     ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("cc-by-sa-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("lgpl-grant", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl-grant", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    *((license, f"{verb} under {name}") for license, name in NAMES for verb in ("Licensed", "Released", "Distributed")),
     ("apache-grant", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
 ]
 
@@ -81,23 +109,23 @@ def _bands(shingles: str, count: str) -> Column:
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """One row per document and notice: ``key, license, containment`` (best share of the
+    """One row per document and licence: ``key, license, containment`` (best share of a
     notice's shingles) and ``word_position`` (first word of the window that holds it)."""
-    templates = TEMPLATES if templates is None else templates
-    words = {name: template_words(notice) for name, notice in templates}
-    if short := [name for name, w in words.items() if len(w) < SHINGLE_WORDS]:
+    templates = list(dict.fromkeys((name, tuple(template_words(notice))) for name, notice in (TEMPLATES if templates is None else templates)))
+    words = {i: list(w) for i, (_, w) in enumerate(templates)}
+    if short := [templates[i][0] for i, w in words.items() if len(w) < SHINGLE_WORDS]:
         raise ValueError(f"fewer than {SHINGLE_WORDS} words: {', '.join(short)}")
     # A template's reach is the power of two that holds its shingles.
-    length = {name: len(w) - SHINGLE_WORDS + 1 for name, w in words.items()}
-    reach_of = {name: 1 << (n - 1).bit_length() for name, n in length.items()}
+    length = {i: len(w) - SHINGLE_WORDS + 1 for i, w in words.items()}
+    reach_of = {i: 1 << (n - 1).bit_length() for i, n in length.items()}
     reaches = sorted(set(reach_of.values()))
-    bands = {r: band_count(r, [n for name, n in length.items() if reach_of[name] == r]) for r in reaches}
-    rows = [(name, w, reach_of[name], bands[reach_of[name]]) for name, w in words.items()]
+    bands = {r: band_count(r, [n for i, n in length.items() if reach_of[i] == r]) for r in reaches}
+    rows = [(i, templates[i][0], w, reach_of[i], bands[reach_of[i]]) for i, w in words.items()]
     known = (
-        docs.sparkSession.createDataFrame(rows, "license string, words array<string>, reach int, bands int")
+        docs.sparkSession.createDataFrame(rows, "notice int, license string, words array<string>, reach int, bands int")
         .withColumn("own", F.array_distinct(_shingles("words")))
         .withColumn("hashes", F.expr("transform(own, s -> xxhash64(s))"))
-        .select("license", "reach", "own", F.posexplode(_bands("hashes", "bands")).alias("band", "value"))
+        .select("notice", "license", "reach", "own", F.posexplode(_bands("hashes", "bands")).alias("band", "value"))
     )
     anchors = sorted({a for w in words.values() for a in anchor_words(w)})
     lowered = F.lower(F.col(text))
@@ -120,8 +148,19 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     banded = windows.select(key, "reach", "_at", "_window", F.posexplode(_bands("_in", "_bands")).alias("band", "value"))
     found = (
         banded.join(F.broadcast(known), ["reach", "band", "value"])
-        .withColumn("_held", _shingles("_window"))
-        .withColumn("containment", F.size(F.array_intersect("own", "_held")) / F.size("own"))
+        .withColumn("held", F.array_intersect("own", _shingles("_window")))
+        .withColumn("containment", F.size("held") / F.size("own"))
         .filter(F.col("containment") >= CONTAINMENT)
     )
-    return found.groupBy(key, "license").agg(F.max("containment").alias("containment"), F.min("_at").alias("word_position"))
+    # Few rows are left: at most one for each document and notice.
+    best = found.groupBy(key, "notice", "license").agg(
+        F.max(F.struct("containment", "held")).alias("best"), F.min("_at").alias("word_position")
+    )
+    matches = best.select(key, F.struct("license", "best.containment", "best.held", "word_position").alias("m")).groupBy(key).agg(F.collect_list("m").alias("all"))
+    kept = F.expr("""filter(all, a -> not exists(all, b -> a.license != b.license and size(array_except(a.held, b.held)) = 0
+        and (size(b.held) > size(a.held) or b.containment > a.containment)))""")
+    return (
+        matches.select(key, F.explode(kept).alias("m"))
+        .groupBy(key, F.col("m.license").alias("license"))
+        .agg(F.max("m.containment").alias("containment"), F.min("m.word_position").alias("word_position"))
+    )

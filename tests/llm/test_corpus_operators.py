@@ -148,6 +148,27 @@ def test_license_notices(spark):
     assert all(len(ODD) <= doc < len(texts) - 1 for doc, _ in found)
 
 
+def test_common_licenses_are_told_apart(spark):
+    affero = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"
+    expected = {
+        "Licensed under the MIT License": {"mit"},
+        "Licensed under CC BY 4.0": {"cc-by-4.0"},
+        "Licensed under CC BY-SA 4.0": {"cc-by-sa-4.0"},
+        "Released under the BSD 3-Clause License": {"bsd-3-clause"},
+        "This work is licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "This work is licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        affero: {"agpl-grant"},
+        affero.replace("Affero ", ""): {"gpl-grant"},
+        affero.replace("Affero", "Lesser"): {"lgpl-grant"},
+        "Licensed under the MIT License. Parts are licensed under CC BY 4.0": {"mit", "cc-by-4.0"},
+    }
+    texts = [f"{sentence(i)} {notice}. {sentence(i + 99)}" for i, notice in enumerate(expected)]
+    found = [set() for _ in texts]
+    for row in licenses.find_licenses(frame(spark, texts)).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert dict(zip(expected, found, strict=True)) == expected
+
+
 def measures_by_hand(text):
     words = (text or "").encode().split()
     lines = [x for x in (text or "").split("\n") if x.encode().split()]
