@@ -90,7 +90,7 @@ def _encoder(ranks_path: str) -> TreeEncoder:
     return TreeEncoder(ranks_path)
 
 
-def _parts(texts: pd.Series) -> Iterator[pd.Series]:
+def text_runs(texts: pd.Series) -> Iterator[pd.Series]:
     """``texts`` in runs of about ``_BATCH_CHARS``; a longer text is a run of its own."""
     run = texts.str.len().fillna(0).cumsum() // _BATCH_CHARS
     for _, part in texts.groupby(run.to_numpy(), sort=False):
@@ -107,7 +107,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str
         encoder = _encoder(ranks_path)
         # Results leave in small batches, so a worker never holds those of thousands of texts.
         for texts in batches:
-            for part in _parts(texts):
+            for part in text_runs(texts):
                 ids = [encoder.encode(t or "") for t in part]
                 decoded = [encoder.decode(i) for i in ids]
                 yield pd.DataFrame({"ids": pd.Series([np.array(i, dtype=np.int32) for i in ids], dtype=object), "decoded": pd.Series(decoded, dtype=object)})

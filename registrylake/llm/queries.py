@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrylake.llm import byte_bpe, language, licenses, packing, quality_votes, resharding, secret_scan, simhash, toxicity, vector_graph
+from registrylake.llm import byte_bpe, importance, language, licenses, packing, piece_bpe, quality_votes, resharding, secret_scan, simhash, toxicity, vector_graph
 from registrylake.llm.common import corpus_table, in_fold
 
 SHARDS = 40
@@ -99,3 +99,18 @@ def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def piece_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    path = vocabulary("piece_bpe_32k.model", tokenizers)
+    encoded = piece_bpe.encode_pieces(corpus_table(spark, root, "documents").select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document for resembling the benchmark texts, and the twentieth drawn by it."""
+    return importance.resample(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
