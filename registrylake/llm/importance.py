@@ -142,12 +142,20 @@ def frequent_words(texts: DataFrame, most: int = HEAD_WORDS) -> list[bytes]:
             for text in pdf["text"]:
                 seen.update(words(text))
                 if len(seen) > _COUNTED:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
+                    yield pd.DataFrame(seen.items(), columns=["item", "n"])
                     seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"])
+        yield pd.DataFrame(seen.items(), columns=["item", "n"])
 
-    counts = texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    return [bytes(word) for word in _most_frequent(texts.mapInPandas(count, "item binary, n long"), most)]
+
+
+def _most_frequent(parts: DataFrame, most: int) -> list:
+    """The items with the highest sums of ``n``, highest first, ties by item. At most ``8 * most``
+    items can have an eighth of the ``most``-th part of all; only such reach the driver."""
+    counts = stored(parts.groupBy("item").agg(F.sum("n").alias("n")), "frequent-items")
+    total = counts.agg(F.sum("n").alias("n")).first()["n"] or 0
+    rows = counts.filter(F.col("n") * (8 * most) >= total).collect()
+    return [r["item"] for r in sorted(rows, key=lambda r: (-r["n"], r["item"]))[:most]]
 
 
 def frequent_pairs(texts: DataFrame, head: Head, most: int = HEAD_PAIRS) -> np.ndarray:
@@ -161,10 +169,9 @@ def frequent_pairs(texts: DataFrame, head: Head, most: int = HEAD_PAIRS) -> np.n
                 flat = np.array([number.get(w, -1) for t in part for w in (*words(t), b"")], dtype=np.int64)
                 both = (flat[:-1] >= 0) & (flat[1:] >= 0)
                 pair, n = np.unique(flat[:-1][both] * size + flat[1:][both], return_counts=True)
-                yield pd.DataFrame({"pair": pair, "n": n})
+                yield pd.DataFrame({"item": pair, "n": n})
 
-    counts = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return np.array(sorted(r["pair"] for r in counts.orderBy(F.desc("n"), "pair").limit(most).collect()), dtype=np.int64)
+    return np.array(sorted(_most_frequent(texts.mapInPandas(count, "item long, n long"), most)), dtype=np.int64)
 
 
 def bucket_totals(texts: DataFrame, head: Head, buckets: int = BUCKETS) -> np.ndarray:
