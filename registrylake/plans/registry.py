@@ -245,3 +245,22 @@ def closure_risk_model(spark: SparkSession, root: str) -> DataFrame:
     )
     scored, auc = risk.closure_risk(features)
     return scored.withColumn("holdout_auc", F.lit(auc))
+
+
+def predict_company_growth(spark: SparkSession, root: str, year: int = 2024, store: str | None = None) -> DataFrame:
+    """Chance that each company opens a further establishment in ``year``, learnt from the years
+    before it, and whether it did. The model is stored under ``store`` in ``model`` for later scoring,
+    its ranking quality in that year in ``report``."""
+    from registrylake.operators import growth
+
+    st, store = models.Staged(spark, root), store or fresh_dir(spark, "growth")
+    years = [*range(year - growth.TRAINING_YEARS, year), year]
+    features = growth.growth_features(
+        years, st.establishments(), st.companies(), st.partners(), st.tax_regime(), st.activities(), st.municipalities()
+    )
+    features = written(features, f"{store}/features")
+    model = growth.train_growth(features.filter(F.col("year") < year))
+    model.write().save(f"{store}/model")
+    scored = growth.score_growth(model, features.filter(F.col("year") == year))
+    written(growth.ranking_report(scored), f"{store}/report")
+    return scored
