@@ -103,9 +103,12 @@ def rows_of_month(ranges: DataFrame, month: str) -> DataFrame:
 def changes_between(ranges: DataFrame, earlier: str, later: str, keys: list[str]) -> DataFrame:
     """What differs between two months: one row per key with a row that held in only one of them, with
     ``change`` (``added``, ``removed`` or ``changed``) and the ``columns`` whose values differ."""
-    began = _held(later)
-    moved = ranges.filter(_held(earlier) != began)
-    values = [c for c in ranges.columns if c not in (*keys, *RANGE)]
+    columns = [c for c in ranges.columns if c not in RANGE]
+    # A row that vanished and came back has two ranges, but did not change.
+    moved = ranges.withColumns({"_old": _held(earlier), "_new": _held(later)}).filter("_old != _new")
+    moved = moved.groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).filter("_old != _new")
+    began = F.col("_new")
+    values = [c for c in columns if c not in keys]
     # A column differs when its smallest or largest value among the new rows is not that among the old.
     sides = [F.struct(*(f(F.when(side, F.struct(c))).alias(n) for n, f in (("low", F.min), ("high", F.max)))) for c in values for side in (began, ~began)]
     pairs = {c: (sides[2 * n], sides[2 * n + 1]) for n, c in enumerate(values)}
