@@ -8,6 +8,7 @@ import json
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from registrylake import schemas
@@ -46,6 +47,22 @@ def test_csv_windows_1252_and_quoting(spark, scratch):
     assert auto["23456789"]["razao_social"] == "LINHA\nDUPLA" and set(auto) == set(rows)
 
 
+@pytest.mark.parametrize("part_bytes", [7, 64, 1000, 1 << 20])
+def test_csv_file_in_many_parts(spark, scratch, part_bytes):
+    """One file with quoted line breaks, separators and quotes, cut anywhere, gives the same rows."""
+    names = ["plain", "LINHA\r\nDUPLA", "a;b", 'say ""so""', "\r\n", "", '""', "\xe9\x80", '""\r\n""'] * 4
+    lines = [f'"{n:08d}";"{name}";"2062";"49";;"";"x"' for n, name in enumerate(names)]
+    lines[5:5] = ['"1";"short"', '"1";"2";"3";"4";"5";"6";"7";"long"']
+    write_bytes(os.path.join(scratch, "a", "K.EMPRECSV.1"), "\r\n".join(lines).encode("latin-1") + b"\r\n")
+    write_bytes(os.path.join(scratch, "K.EMPRECSV.2"), b'"99999999";"last";;;;;')
+    df = csv.read_registry_csv(spark, scratch, "empresa", line_sep="\r\n", part_bytes=part_bytes)
+    got = {r["cnpj_basico"]: (r["razao_social"], r["capital_social"], r["porte_empresa"]) for r in df.collect()}
+    want = {f"{n:08d}": (name.replace('""', '"').replace("\x80", "€"), None, "") for n, name in enumerate(names)}
+    assert got == want | {"99999999": ("last", None, None)} and df.count() == len(names) + 1
+    if part_bytes == 64:
+        assert df.rdd.getNumPartitions() > 20
+
+
 def test_lake_keeps_text_prefix_and_values(spark, sf001, scratch):
     src = read_table(spark, sf001, "empresa")
     extra = spark.createDataFrame([("07000001", " Ação  ", None, None, None, None, None)], schemas.raw_schema("empresa"))
@@ -205,6 +222,40 @@ def test_unpack_reports_corrupt_archives(spark, scratch):
     assert all(os.path.exists(r["path"]) for r in got if r["status"] == "ok")
 
 
+def test_unpacked_members_never_share_a_path(spark, scratch):
+    """Archives and members made up for the test, with names that clash once folders are dropped."""
+    names = ["2024-11/Empresas0.zip", "2024-12/Empresas0.zip", "2024-12/Empresas0"]
+    for n, name in enumerate(names):
+        os.makedirs(os.path.dirname(os.path.join(scratch, "in", name)), exist_ok=True)
+        with zipfile.ZipFile(os.path.join(scratch, "in", name), "w") as zf:
+            for member in ("a/b", "a_b", "../a_b"):
+                zf.writestr(member, f"{n} {member}" * 1000)
+    # one member of the last archive is deliberately damaged
+    with open(os.path.join(scratch, "in", names[2]), "r+b") as f:
+        f.seek(60)
+        f.write(b"\x00" * 9)
+    paths = spark.createDataFrame([(os.path.join(scratch, "in", n),) for n in names], "path string")
+    got = archives.read_zip_members(paths, os.path.join(scratch, "out")).collect()
+    good = [r for r in got if r["status"] == "ok"]
+    assert len(got) == 9 and len(good) == len({r["path"] for r in good}) == 8
+    for r in good:
+        assert os.path.realpath(r["path"]).startswith(os.path.realpath(os.path.join(scratch, "out")))
+        with open(r["path"]) as f:
+            assert f.read() == f"{names.index(os.path.relpath(r['archive'], os.path.join(scratch, 'in')))} {r['member']}" * 1000
+
+
+def test_record_starts_across_search_blocks(scratch, monkeypatch):
+    text = b'"a";"x\r\ny"\r\n"b";""""\r\n"c";"\r\n\r\n"\r\n'
+    path = os.path.join(scratch, "one.csv")
+    write_bytes(path, text)
+    starts = [0, text.index(b'"b"'), text.index(b'"c"'), len(text)]
+    for size in (4, 5, 7, 100):
+        monkeypatch.setattr(csv, "_SEARCH_BYTES", size)
+        for at in range(len(text)):
+            quoted = text[:at].count(b'"') % 2 == 1
+            assert csv._record_start(path, at, quoted, b"\r\n") == min(s for s in starts if s >= at), (size, at)
+
+
 def test_append_shards_skips_unreadable(spark, sf001, scratch):
     est = read_table(spark, sf001, "estabelecimento")
     root = os.path.join(scratch, "shards")
@@ -216,3 +267,17 @@ def test_append_shards_skips_unreadable(spark, sf001, scratch):
     st = status.collect()
     assert sum(1 for r in st if not r["ok"]) == 1
     assert rows.count() == est.count() + 10
+
+
+def test_append_shards_skips_damaged_pages(spark, scratch):
+    rows = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    for name in ("good", "bad"):
+        rows.coalesce(1).write.parquet(os.path.join(scratch, name))
+    (bad,) = (os.path.join(scratch, "bad", f) for f in os.listdir(os.path.join(scratch, "bad")) if f.endswith(".parquet"))
+    with open(bad, "r+b") as f:
+        # deliberately damaged in the middle of a page, made up for this test
+        f.seek(os.path.getsize(bad) // 2)
+        f.write(b"\xff" * 2000)
+    appended, status = csv.append_shards(spark, scratch, rows.schema)
+    assert appended.count() == 5000
+    assert [r["ok"] for r in status.orderBy("ok").collect()] == [False, True]
