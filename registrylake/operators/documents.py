@@ -236,14 +236,15 @@ def fingerprint(json_text: Column) -> Column:
     return F.substring(F.md5(json_text), 1, 16)
 
 
-def serialise(canonical_records: DataFrame) -> DataFrame:
+def serialise(canonical_records: DataFrame, *also: str) -> DataFrame:
     """``(cnpj, cnpj_prefix, json, hash)`` of canonical documents: serialised compactly,
-    fingerprinted."""
+    fingerprinted. Columns named in ``also`` stay."""
     js = to_compact_json(F.col("doc"))
     return canonical_records.select(
         F.col("doc.cnpj").alias("cnpj"),
         keys.key_prefix("cnpj_basico").alias("cnpj_prefix"),
         js.alias("json"),
+        *also,
     ).withColumn("hash", fingerprint(F.col("json")))
 
 

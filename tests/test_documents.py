@@ -93,9 +93,23 @@ def test_repeated_company_rows_multiply_documents_partners_do_not(spark):
     t = tables(spark, [est_row()], emp=emp, soc=soc)
     assert documents.build_documents(t).count() == 2
     j = documents.join_registry(t).collect()
+    assert {(r["natureza_descricao"], r["municipio_descricao"], r["opcao_simples"]) for r in j} == {(None, None, None)}
     assert sorted(r["razao_social"] for r in j) == ["A", "B"] and {r["socios"] for r in j} == {3}
 
 
+def test_registry_join_describes_codes_and_keeps_every_establishment(spark):
+    est = [est_row(), est_row(cnpj_ordem="0002", codigo_municipio="9"), est_row(cnpj_basico="99999999")]
+    t = tables(
+        spark, est, emp=[{"cnpj_basico": "12345678", "razao_social": "A", "natureza_juridica": "2062"}], soc=[{"cnpj_basico": "12345678"}] * 2,
+        simp=[{"cnpj_basico": "12345678", "opcao_simples": "S"}], nat=[{"codigo": "2062", "descricao": "Limitada"}],
+        mun=[{"codigo": "3550308", "descricao": "São Paulo"}],
+    )
+    assert sorted(map(tuple, documents.join_registry(t).collect())) == [
+        ("12345678000195", "A", "Limitada", "São Paulo", "S", 2), ("12345678000295", "A", "Limitada", None, "S", 2),
+        ("99999999000195", None, None, "São Paulo", None, 0),
+    ]
+
+
 def test_labels_and_dates(spark):
     t = tables(
         spark,
