@@ -94,17 +94,17 @@ def publish_incremental(
 
     ``items`` is read twice, first keys and hashes, then the changed bodies, so it should be
     a stored table.
-    The next state is saved as ``version`` when given, else as the next version number.
+    ``state`` is what ``state_root`` holds, if it holds any; then only the changed rows are added to it, as
+    ``version`` when given, else as the next version number.
     Raises (leaving the saved state untouched) when any document write fails."""
     work = work.rstrip("/")
     changed = written(chg.changed_keys(chg.detect_changes(items, state)), f"{work}/changed_keys")
     fixed = written(with_bodies(changed, items), f"{work}/change_set")
     keyed_store.assert_all_written(keyed_store.write_keyed_json(fixed, store))
-    next_state = chg.upsert_fingerprints(state, changed, run_ts)
-    if version is None:
-        state_store.save_state(next_state, state_root)
+    if state_store.latest_complete_version(state_root) is None:
+        state_store.save_state(chg.upsert_fingerprints(state, changed, run_ts), state_root)
     else:
-        state_store.save_state_version(next_state, state_root, version)
+        state_store.save_changes(chg.changed_rows(changed, run_ts), state_root, version)
     return changed.select("cnpj", "change")
 
 

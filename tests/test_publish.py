@@ -181,3 +181,25 @@ def test_change_set_matches_brute_force(spark):
         want[cnpj] = min(want.get(cnpj, (h, js, change)), (h, js, change))
     assert {r["cnpj"]: (r["hash"], r["json"], r["change"]) for r in got} == want
     assert want["00000000000101"] == ("aaaa", '{"v":1}', "updated")
+
+
+def test_state_changes_are_small_and_merged_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_AFTER", 3)
+    root = os.path.join(scratch, "state")
+    rows = lambda *items: spark.createDataFrame([(k, h, T0) for k, h in items], STATE_SCHEMA)
+    with pytest.raises(ValueError, match="no whole state"):
+        state.save_changes(rows(("a", "1")), root)
+    state.save_state(rows(*((f"k{n}", "0") for n in range(100))), root)
+    want = {f"k{n}": "0" for n in range(100)}
+    for n in range(7):
+        changed = {f"k{n}": str(n), "new": str(n)}
+        assert state.save_changes(rows(*changed.items()), root) == n + 2
+        want |= changed
+        assert {r["cnpj"]: r["hash"] for r in state.load_state(spark, root).collect()} == want
+    sizes = {d: spark.read.parquet(os.path.join(root, d)).count() for d in os.listdir(root)}
+    assert [c for d, c in sorted(sizes.items()) if d.startswith("changes=")] == [2] * 7
+    assert sorted(d[-1] for d in sizes if d.startswith("version=")) == ["1", "4", "7"]
+    # An interrupted save does not count.
+    os.remove(os.path.join(root, "changes=000000000008", "_SUCCESS"))
+    assert state.latest_complete_version(root) == 7
+    assert {r["cnpj"]: r["hash"] for r in state.load_state(spark, root).collect()}["new"] == "5"
