@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 PROFILE_SIZE = 300
-#: About this many documents of each language are read for its profile.
+#: About this many texts of each language are read for its profile.
 TRAINING_DOCUMENTS = 2000
 UNKNOWN = "und"
 
@@ -62,15 +62,17 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def language_profiles(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> Profiles:
-    """Profile of each non-NULL ``lang`` among the ``usable`` rows. Languages with many rows
-    are thinned to about ``documents`` of them by a hash of the text."""
-    rows = docs.filter(usable & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Profile of each non-NULL ``lang`` among the ``usable`` rows. Languages with many different texts
+    are thinned to about ``documents`` of them by a hash; copies of a text count once."""
+    rows = docs.filter(usable & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    rows = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return {}
     step = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(1, n // documents))])
     counts = (
-        rows.filter(F.pmod(F.xxhash64("text"), step[F.col("lang")]) == 0)
+        rows.filter(F.pmod("hash", step[F.col("lang")]) == 0)
+        .groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
         .mapInPandas(_count_grams, "gram long, n long, lang string")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))

@@ -3,7 +3,7 @@
 Documents become pieces of at most one sequence; only longer documents are cut. Packing is
 hierarchical: every partition packs its pieces best-fit in decreasing size, bins that are
 nearly full are final, and the underfull ones go on as items to fewer partitions, where they
-are packed again, until one partition has seen them all or a round saves almost nothing.
+are packed again, until one partition has seen them all or a round saves no bin.
 Each round is a stored table, so a lost executor repeats one task of one round.
 
 Odd input: a NULL or empty text is a document of the closing id alone; repeated rows are
@@ -36,8 +36,6 @@ CLOSING_ID = 0
 NEARLY_FULL = 8
 #: Pieces and underfull bins that one packing task takes; its memory is in proportion.
 ITEMS_PER_TASK = 200_000
-#: A round that saves fewer bins than this share is the last.
-LEAST_GAIN = 0.001
 #: Parts of texts that a task remembers the ids of, twice over.
 _REMEMBERED = 200_000
 _WORD_END = b"\xff"
@@ -182,7 +180,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, items_per_ta
     while True:
         counts = rest.agg(F.count_distinct("bin").alias("bins"), F.count(F.lit(1)).alias("rows")).first()
         tasks = max(1, math.ceil(counts["rows"] / items_per_task))
-        last = tasks == 1 or (before is not None and counts["bins"] > before * (1 - LEAST_GAIN))
+        last = tasks == 1 or (before is not None and counts["bins"] == before)
         before = counts["bins"]
         packed = stored(rest.repartition(tasks, "bin").mapInPandas(_packer(capacity), _PIECES), "packing-round")
         full = F.col("size") >= capacity - NEARLY_FULL

@@ -4,8 +4,9 @@ Each rule looks at one measure of the whole text and votes good, bad or abstains
 rule votes right is not given: expectation-maximisation estimates, from how the rules agree
 over all documents, each rule's chance of each vote on good and on bad documents and the share
 of good ones. A document's quality is the posterior probability of being good under that
-model. Documents with equal votes have equal posteriors, so the estimation runs over the
-counts of vote patterns, whose number the rules bound.
+model. Documents with equal votes have equal posteriors, so the estimation needs only the
+counts of vote patterns. The rules bound their number, and the driver repeats the few sums over them
+until nothing changes.
 
 All of it is DataFrame expressions. A text's repeated three-word windows are found by
 sorting the 64-bit hashes of its windows inside the row, so texts are never shuffled.
@@ -28,7 +29,8 @@ KEEP_FROM = 0.5
 #: A rule's bad votes fall on at most this share of the good documents. Agreement alone cannot
 #: tell a fault that only one rule sees from a habit of good texts; this bound does.
 MOST_WRONG = 0.01
-ROUNDS = 25
+#: The estimation ends when no chance changes by more than this.
+STABLE = 1e-9
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 #: Rule: measure, limits outside which it votes bad, and the range in which it votes good (NULL:
@@ -131,32 +133,33 @@ def _posterior(model: dict[str, tuple[float, float, float, float]], share: float
     return 1 / (1 + F.exp(-logit))
 
 
-def estimate(patterns: DataFrame, rounds: int = ROUNDS) -> tuple[dict[str, tuple[float, float, float, float]], float]:
-    """Expectation-maximisation over ``patterns`` (vote columns and the count ``n``). It starts
-    from bad votes that are rarely wrong, which tells good from bad."""
-    names = [c for c in patterns.columns if c != "n"]
+def _good(votes: tuple, model: dict[str, tuple[float, float, float, float]], share: float) -> float:
+    """The value of :func:`_posterior` for one pattern."""
+    good, bad = share, 1 - share
+    for vote, (good_good, bad_good, good_bad, bad_bad) in zip(votes, model.values(), strict=True):
+        good *= good_good if vote == 1 else bad_good if vote == 0 else 1 - good_good - bad_good
+        bad *= good_bad if vote == 1 else bad_bad if vote == 0 else 1 - good_bad - bad_bad
+    return good / (good + bad)
+
+
+def estimate(names: list[str], patterns: list[tuple]) -> tuple[dict[str, tuple[float, float, float, float]], float]:
+    """Expectation-maximisation over ``patterns``: the votes of the rules ``names`` and a count. It
+    starts from bad votes that are rarely wrong, which tells good from bad, and ends when stable."""
     model, share = dict.fromkeys(names, (0.5, 0.001, 0.3, 0.3)), 0.8
-    for _ in range(rounds):
-        weighed = patterns.withColumn("p", _posterior(model, share))
-        sums = [F.sum(F.col("n") * F.col("p")).alias("good"), F.sum("n").alias("all")]
-        for v in names:
-            for value in (1, 0):
-                hit = F.when(F.col(v) == value, F.col("n")).otherwise(0)
-                sums += [F.sum(hit * F.col("p")).alias(f"{v}_{value}_good"), F.sum(hit).alias(f"{v}_{value}")]
-        s = weighed.agg(*sums).first()
-        if not s["all"]:
-            break
-        good, bad = s["good"], s["all"] - s["good"]
-        before, share = share, (good + 1) / (s["all"] + 2)
-        model = {
-            v: (
-                (s[f"{v}_1_good"] + 1) / (good + 3), min((s[f"{v}_0_good"] + 1) / (good + 3), MOST_WRONG),
-                (s[f"{v}_1"] - s[f"{v}_1_good"] + 1) / (bad + 3), (s[f"{v}_0"] - s[f"{v}_0_good"] + 1) / (bad + 3),
+    total, change = sum(n for *_, n in patterns), 1.0
+    while total and change > STABLE:
+        weighed = [(votes, n * p, n * (1 - p)) for *votes, n in patterns for p in [_good(votes, model, share)]]
+        good, bad = sum(g for _, g, _ in weighed), sum(b for _, _, b in weighed)
+        found = {}
+        for at, name in enumerate(names):
+            hits = {v: [sum(w[side] for w in weighed if w[0][at] == v) for side in (1, 2)] for v in (1, 0)}
+            found[name] = (
+                (hits[1][0] + 1) / (good + 3), min((hits[0][0] + 1) / (good + 3), MOST_WRONG),
+                (hits[1][1] + 1) / (bad + 3), (hits[0][1] + 1) / (bad + 3),
             )
-            for v in names
-        }
-        if abs(share - before) < 1e-6:
-            break
+        before = [share, *(x for name in names for x in model[name])]
+        model, share = found, (good + 1) / (total + 2)
+        change = max(abs(a - b) for a, b in zip(before, [share, *(x for name in names for x in model[name])], strict=True))
     return model, share
 
 
@@ -165,8 +168,8 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     probability of being good) and ``kept``."""
     measured = stored(text_measures(docs, text).withColumns(votes()).withColumn("base_failed", base_failed()), "quality-votes")
     names = list(votes())
-    # At most three to the number of rules rows. Texts that fail the base checks are decided and
+    # At most three to the number of rules patterns. Texts that fail the base checks are decided and
     # would only teach the model the faults that those checks see.
-    patterns = stored(measured.filter(~F.col("base_failed")).groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
-    quality = _posterior(*estimate(patterns))
+    patterns = measured.filter(~F.col("base_failed")).groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect()
+    quality = _posterior(*estimate(names, sorted(map(tuple, patterns), key=str)))
     return measured.withColumn("quality", quality).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM)).drop(*names)

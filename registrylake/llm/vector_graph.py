@@ -1,7 +1,7 @@
 """Near-duplicate vectors found by searching a robust-pruned flat neighbour graph.
 
-Every vector has a home shard, that of its nearest centroid, and visits the others whose border
-is near enough for a link to cross it. Inside a shard the
+Every vector has a home shard, that of its nearest centroid, and visits the few others whose border
+is nearest, if a link can cross it. How many does not depend on the table's size. Inside a shard the
 graph is built piece by piece: overlapping clusters each give their members a pruned list of
 neighbours (a candidate goes when a chosen neighbour is clearly nearer to it than the vector
 is, as in DiskANN, Subramanya et al., 2019) with a few far links, and the lists are united.
@@ -11,7 +11,7 @@ brings nothing new. Links are verified by cosine in double precision.
 
 The recall is audited: a bounded sample of vectors is compared with all others by brute force.
 The share of linked vectors that the search found is averaged over the sampled vectors, so small
-groups count as much as large ones, and while it is too low, vectors visit shards farther away.
+groups count as much as large ones, and while it is too low, vectors visit twice as many shards.
 
 A crowd of distinct near vectors has one centroid, however many they are. A shard that it makes
 too large for one task is split into blocks, and each pair of blocks is compared in a task of
@@ -46,12 +46,14 @@ SHARD_VECTORS = 4096
 SAMPLE_VECTORS = 20_000
 AUDITED_VECTORS = 1024
 LEAST_RECALL = 0.99
-#: Vectors of a block; a shard of more than two blocks is compared in pairs of them.
+#: Vectors of a block; a shard that is home to more than one is a crowd and compared in pairs of them.
 BLOCK_VECTORS = 16_384
+#: Shards that a vector is in at first, its home among them.
+FIRST_SHARDS = 4
 #: Centroids at least so similar are one.
 _ONE_CROWD = 0.95
-#: How far from a border vectors visit at first, in standard deviations of a random link across it.
-_VISIT = 2.5
+#: Similarities with centroids that a task holds at once.
+_SIMILARITIES = 1 << 22
 _CLUSTER = 1024
 _NEAR, _FAR, _CANDIDATES = 16, 4, 40
 _PRUNE = 1.2
@@ -245,30 +247,44 @@ def _leaders(middles: np.ndarray) -> np.ndarray:
     return middles[kept]
 
 
-def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], least: float, visit: float) -> DataFrame:
-    """One row for each node and shard: its home, and those whose border is so near. A vector that
-    links across a border is no farther from it than the link is long, so at that distance no link
-    is missed."""
+def nearest_shards(units: np.ndarray, middles: np.ndarray, length: float, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shards of each vector, home first and then by the distance to their border, and which of them
+    count: a vector that links across a border is no farther from it than the link's ``length``."""
+    near = units @ middles.T
+    most = min(len(middles), 4 * shards)
+    shard = np.argpartition(-near, most - 1, axis=1)[:, :most]
+    near = np.take_along_axis(near, shard, 1)
+    order = np.argsort(-near, axis=1, kind="stable")
+    shard, near = np.take_along_axis(shard, order, 1), np.take_along_axis(near, order, 1)
+    between = np.sqrt(np.maximum(2 - 2 * np.einsum("nd,nkd->nk", middles[shard[:, 0]], middles[shard]), 1e-12))
+    border = (near[:, :1] - near) / between
+    border[:, 0] = -1
+    order = np.argsort(border, axis=1, kind="stable")[:, :shards]
+    return np.take_along_axis(shard, order, 1), np.take_along_axis(border, order, 1) <= length + 1e-9
+
+
+def _dealt(nodes: DataFrame, middles: dict[int, np.ndarray], least: float, shards: int) -> DataFrame:
+    """One row for each node and shard that it is in."""
     length = math.sqrt(max(0.0, 2 - 2 * least))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for size, rows in pdf.groupby(pdf["unit"].map(len)):
-                near = np.stack(rows["unit"].to_numpy()) @ middles[size].T
-                homes = near.argmax(axis=1)
-                between = np.sqrt(np.maximum(2 - 2 * middles[size] @ middles[size].T, 1e-12))
-                border = (near.max(axis=1)[:, None] - near) / between[homes]
-                row, shard = np.nonzero(border <= length * min(1.0, visit / math.sqrt(size)) + 1e-9)
-                for lo in range(0, len(row), len(rows)):
-                    i, c = row[lo : lo + len(rows)], shard[lo : lo + len(rows)]
-                    yield rows.iloc[i].assign(shard=[f"{size}:{k}" for k in c], home=c == homes[i])
+                step = max(1, _SIMILARITIES // len(middles[size]))
+                for lo in range(0, len(rows), step):
+                    part = rows.iloc[lo : lo + step]
+                    shard, counts = nearest_shards(np.stack(part["unit"].to_numpy()), middles[size], length, shards)
+                    for place in range(shard.shape[1]):
+                        at = np.flatnonzero(counts[:, place])
+                        yield part.iloc[at].assign(shard=[f"{size}:{k}" for k in shard[at, place]], home=place == 0)
 
     return nodes.select("node", "weight", "unit").mapInPandas(deal, "node long, weight long, unit array<double>, shard string, home boolean")
 
 
 def _in_tasks(dealt: DataFrame) -> DataFrame:
     """``dealt`` with the pair of blocks ``low, high`` that a task compares; -1 for a whole shard."""
-    sizes = dealt.groupBy("shard").count().filter(F.col("count") > 2 * BLOCK_VECTORS).collect()
+    sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("count"), F.count_if("home").alias("homes"))
+    sizes = sizes.filter(F.col("homes") > BLOCK_VECTORS).collect()
     blocks = {r["shard"]: math.ceil(r["count"] / BLOCK_VECTORS) for r in sizes}
     count = F.lit(1)
     if blocks:
@@ -312,16 +328,16 @@ def linked_nodes(nodes: DataFrame, least: float) -> tuple[DataFrame, float]:
     lengths = {r["n"] for r in nodes.select(F.size("unit").alias("n")).distinct().collect()}
     middles = {n: _leaders(centroids(units[n], shards)) if n in units else np.ones((1, n)) / math.sqrt(n) for n in lengths}
     true = _true_links(nodes, sample[:AUDITED_VECTORS], least)
-    visit = _VISIT
+    visited = FIRST_SHARDS
     while True:
-        tasks = _in_tasks(_dealt(nodes, middles, least, visit)).groupBy("shard", "low", "high")
+        tasks = _in_tasks(_dealt(nodes, middles, least, visited)).groupBy("shard", "low", "high")
         links = stored(tasks.applyInPandas(_searcher(least), "node long, home boolean, near long, links long, group long"), "vector-links")
         asked = links.filter(F.col("home") & F.col("node").isin(list(true))).groupBy("node").agg(F.sum("near").alias("n")).collect()
         found = {r["node"]: r["n"] for r in asked}
         recall = float(np.mean([min(1.0, found.get(node, 0) / n) for node, n in true.items()])) if true else 1.0
-        if recall >= LEAST_RECALL or visit >= math.sqrt(max(lengths, default=0)) or all(len(m) == 1 for m in middles.values()):
+        if recall >= LEAST_RECALL or all(len(m) <= visited for m in middles.values()):
             return links, recall
-        visit *= 1.5
+        visited *= 2
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = LEAST_COSINE) -> DataFrame:

@@ -320,7 +320,7 @@ def test_folds(spark):
 
 @pytest.mark.parametrize("name", [n for n, f in vars(queries).items() if callable(f) and getattr(f, "__module__", "") == queries.__name__ and n != "vocabulary"])
 def test_empty_tables(spark, sf01, scratch, name):
-    for table in ("documents", "labels", "embeddings"):
+    for table in ("documents", "labels", "embeddings", "benchmark"):
         spark.read.parquet(f"{sf01}/{table}.parquet").limit(0).write.parquet(os.path.join(scratch, f"{table}.parquet"))
     assert getattr(queries, name)(spark, scratch).count() == 0
 
