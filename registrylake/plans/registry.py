@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from registrylake import rules, schemas
 from registrylake.operators import documents as docs
-from registrylake.operators import graph, marts, ownership_reports, profile, quality, registry_stats, sketches, staging
+from registrylake.operators import graph, marts, name_index, ownership_reports, profile, quality, registry_stats, sketches, staging
 from registrylake.plans import models
 from registrylake.plans.documents import DOCUMENT_TABLES
 from registrylake.plans.publish import utc_iso, written
@@ -190,6 +190,15 @@ def publish_manifest(
     return result
 
 
+def publish_name_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Word index of all company names; every page is also a JSON file under ``<out>/files``."""
+    out = out or fresh_dir(spark, "name-index")
+    words = name_index.company_words(read_table(spark, root, "empresa"), read_table(spark, root, "estabelecimento"))
+    index = written(name_index.name_index(words), f"{out}/pages")
+    name_index.write_index(index, f"{out}/files")
+    return index
+
+
 # ---------------------------------------------------------------------- stored models
 
 MODEL_TABLES = [
@@ -264,3 +273,14 @@ def predict_company_growth(spark: SparkSession, root: str, year: int = 2024, sto
     scored = growth.score_growth(model, features.filter(F.col("year") == year))
     written(growth.ranking_report(scored), f"{store}/report")
     return scored
+
+
+def rate_prospects(company_profile: DataFrame, ownership: DataFrame, customers: DataFrame, store: str) -> DataFrame:
+    """How much every active company outside the list ``customers`` (``cnpj_basico``) resembles it. The
+    model is stored under ``<store>/model`` for later scoring."""
+    from registrylake.operators import lookalikes
+
+    traits = written(lookalikes.company_traits(company_profile, ownership), f"{store}/traits")
+    model = lookalikes.train_likeness(traits, customers)
+    model.write().save(f"{store}/model")
+    return lookalikes.score_prospects(model, traits, customers)
