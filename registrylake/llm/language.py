@@ -102,3 +102,13 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text", o
         return pd.DataFrame(found, columns=["lang", "score"])
 
     return docs.withColumn(out, nearest(F.col(text)))
+
+
+def least_score(docs: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> float:
+    """Score below which a text is in none of the languages: half the mean score of about ``documents`` of
+    ``docs`` whose language is known. Random letters and unknown scripts fall below it; texts in a known
+    language stay well above, short ones too."""
+    known = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike("\\p{L}"))
+    step = max(1, known.count() // documents)
+    sample = known.filter(F.pmod(F.xxhash64(*docs.columns), F.lit(step)) == 0).select(text)
+    return (identify_language(sample, profiles, text, "found").agg(F.mean("found.score")).first()[0] or 0.0) / 2

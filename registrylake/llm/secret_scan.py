@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -129,14 +131,15 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 def random_tokens(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, int, float]]:
     """``(start, end, length class, p-value)`` of other long tokens that hold a letter and a
     digit and overlap no known form."""
-    out, at = [], 0
+    # Known spans are in order of start; the furthest end so far tells whether one of them reaches a token.
+    starts, reach = [a for a, _, _ in known], list(accumulate((b for _, b, _ in known), max))
+    out = []
     for m in _TOKEN.finditer(text):
         token = m[0]
         if token.isalpha() or not re.search("[0-9]", token) or not re.search("[A-Za-z]", token):
             continue
-        while at < len(known) and known[at][1] <= m.start():
-            at += 1
-        if not any(a < m.end() and b > m.start() for a, b, _ in known[at:]):
+        before = bisect_left(starts, m.end())
+        if not before or reach[before - 1] <= m.start():
             out.append((m.start(), m.end(), length_class(len(token)), randomness(token)))
     return out
 
