@@ -3,13 +3,14 @@
 Documents lie in old shards of uneven size; new shards have given capacities, equal ones by
 default. The first new shards take over the old ones in order of name. Each old shard is cut
 into blocks by a hash of the row, and only the sizes of the blocks reach the driver: a fixed
-number for each old shard. A flow network with free arcs from each old shard to its successor
+number, dealt evenly to the old shards. A flow network with free arcs from each old shard to its successor
 and arcs of cost one a byte to all others gives the bytes that every pair of shards exchanges.
 Whole blocks then fill those amounts, largest first, and a last pass evens out what their sizes
 leave over. Rows find their shard through their block, so texts move once, into their files.
 
 Odd input: a NULL text counts as no bytes; a NULL old shard is a shard of its own; rows that are
-equal throughout share a block; an empty table gives no files and no rows.
+equal throughout share a block; an empty table gives no files and no rows. Columns named like the
+results (``shard``, ``moved``, ``slot``) are replaced by them, also when one of them names the old shard.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from registrylake.llm.common import stored
 from registrylake.session import fresh_dir
 
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
-BLOCKS = 1024
+#: Blocks over all old shards together; each has at least one.
+BLOCKS = 1 << 15
+#: Written files whose starts are sent to every task; beyond it, rows are joined with them by shuffling.
+BROADCAST_FILES = 100_000
 
 
 def row_bytes(text: str = "text") -> Column:
@@ -95,8 +100,9 @@ def assign_shards(docs: DataFrame, old_shard: str, shards: int, text: str = "tex
     leaves its old shard. ``old_shard`` names the column that tells where a row lies."""
     spark = docs.sparkSession
     label = F.col(old_shard).cast("string")
+    each = max(1, blocks // max(1, docs.agg(F.approx_count_distinct(label)).first()[0]))
     marked = docs.withColumns({"_old": F.concat(F.when(label.isNull(), "0").otherwise("1"), F.coalesce(label, F.lit(""))),
-                               "_block": F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")})
+                               "_block": F.pmod(F.xxhash64(*docs.columns), F.lit(each)).cast("int")}).drop(out, "moved", "slot")
     sizes = marked.groupBy("_old", "_block").agg(F.sum(row_bytes(text)).alias("n")).collect()
     number = {name: i for i, name in enumerate(sorted({r["_old"] for r in sizes}))}
     total = sum(r["n"] for r in sizes)
@@ -104,7 +110,7 @@ def assign_shards(docs: DataFrame, old_shard: str, shards: int, text: str = "tex
     placed = place_blocks({(number[r["_old"]], r["_block"]): r["n"] for r in sizes}, capacity)
     names = {i: name for name, i in number.items()}
     plan = spark.createDataFrame([(names[i], b, j, i != j) for (i, b), j in placed.items()], f"_old string, _block int, {out} int, moved boolean")
-    # One row a block: its size is fixed by the number of old shards.
+    # One row a block: their number is fixed.
     return marked.join(F.broadcast(plan), ["_old", "_block"]).drop("_old", "_block")
 
 
@@ -119,7 +125,9 @@ def read_shards(docs: DataFrame, shard: str = "shard") -> DataFrame:
     placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     files = placed.groupBy(shard, "_file").agg(F.count(F.lit(1)).alias("_n"))
     before = F.coalesce(F.sum("_n").over(Window.partitionBy(shard).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = files.select("_file", before.alias("_start"))
+    starts = stored(files.select("_file", before.alias("_start")), "shard-files")
+    if starts.count() <= BROADCAST_FILES:
+        starts = F.broadcast(starts)
     return placed.join(starts, "_file").withColumn("slot", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from registrylake.llm import language, packing, quality_votes, vector_graph
+import corpus_pipeline
+from registrylake.llm import language, packing, quality_votes, resharding, secret_scan, vector_graph
 
 TEXTS = {
     "aa": "the lake lies north of the old town", "bb": "der see liegt im norden der alten stadt", "cc": "le lac est au nord de la vieille ville",
@@ -69,3 +71,42 @@ def test_packing_in_many_tasks_is_whole_and_tight(spark):
             end += length
         assert end <= packing.SEQUENCE_TOKENS
     assert len(bins) <= 1.02 * len(set(packing.best_fit(np.array(sizes), packing.SEQUENCE_TOKENS)))
+
+
+def test_one_old_shard_splits_evenly_and_clashing_columns_are_replaced(spark):
+    rng = random.Random(4)
+    rows = [(i, "x" * rng.randint(0, 400), "all", i, "a") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string, slot int, moved string")
+    out = resharding.reshard(docs, "shard", 40)
+    assert sorted(out.columns) == ["doc_id", "moved", "shard", "slot", "text"]
+    data = out.withColumn("size", resharding.row_bytes()).toPandas()
+    sizes = data.groupby("shard")["size"].sum()
+    assert len(data) == len(rows) and len(sizes) == 40
+    assert sizes.max() - sizes.min() <= 0.005 * sizes.mean()
+    assert all(sorted(g) == list(range(len(g))) for _, g in data.groupby("shard")["slot"])
+    assert (data["moved"] == (data["shard"] != 0)).all()
+
+
+def test_random_tokens_overlap_no_known_form():
+    rng = random.Random(6)
+    # Made-up credentials: names, separators and random characters in any mixture.
+    for _ in range(300):
+        text = " ".join(
+            rng.choice(["secret=", "", "AKIA", "/", "api_key: "]) + "".join(rng.choices("abcdef0123456789" + rng.choice(["", "XYZ_-="]), k=rng.randint(10, 40)))
+            for _ in range(12)
+        )
+        known = secret_scan.known_spans(text)
+        tokens = {(a, b) for a, b, *_ in secret_scan.random_tokens(text, [])}
+        free = {(a, b) for a, b in tokens if not any(x < b and y > a for x, y, _ in known)}
+        assert {(a, b) for a, b, *_ in secret_scan.random_tokens(text, known)} == free
+
+
+def test_only_texts_in_no_language_leave_the_corpus(spark):
+    rng = random.Random(8)
+    clean = [(lang, " ".join(rng.choices(text.split(), k=rng.randint(3, 60)))) for lang, text in TEXTS.items() for _ in range(60)]
+    # Random letters, made up for the test; digits; a script that no profile knows.
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=900)) for _ in range(5)] + ["12 34", "", None, "\u6f22\u5b57 \u6f22\u5b57"]
+    docs = spark.createDataFrame([*clean, *((None, t) for t in noise)], "lang string, text string")
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(clean)
