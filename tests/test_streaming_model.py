@@ -41,6 +41,13 @@ def test_status_stream_resumes_without_double_counting(spark, sf001, scratch):
     assert third == second
 
 
+def test_status_stream_reads_tables_of_many_files(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    read_table(spark, sf001, "estabelecimento").repartition(3).write.parquet(os.path.join(src, "estabelecimento.parquet"))
+    found = {r[0]: r[1] for r in jobs.stream_status_counts(spark, src, os.path.join(scratch, "work")).collect()}
+    assert found == batch_counts(spark, sf001)
+
+
 def test_publish_stream_state(spark, sf001, scratch):
     src = os.path.join(scratch, "src")
     for t in jobs.STATIC_TABLES + ["doc_hashes"]:
