@@ -8,7 +8,8 @@ Keys one edit apart are found by an index of deletion variants: both lose one ch
 possible way, and an equality join brings together what leaves the same rest. The places and the
 characters lost tell which of those pairs are one edit apart. A rest has at most a few hundred keys that
 lose one character to it, so no key is compared with all others and no group grows with the registry.
-When the account list is small, Spark sends it to the companies, and these are not shuffled.
+Rests are many times larger than the names that they come from, so both sides are shuffled by a hash of
+the rest and merged; neither is ever gathered to be sent out whole.
 """
 
 from __future__ import annotations
@@ -47,14 +48,15 @@ def name_key(plain: Column) -> Column:
 
 
 def _variants(names: DataFrame, key: str) -> DataFrame:
-    """``key`` with every rest after losing one character, its place and the character; the whole key
-    has place -1."""
-    place = F.explode(F.sequence(F.lit(-1), F.length(key) - 1))
-    at = F.col("place")
-    rest = F.when(at < 0, F.col(key)).otherwise(F.concat(F.substring(key, F.lit(1), at), F.substring(key, at + 2, F.length(key))))
-    return names.select(key, place.alias("place")).select(
-        key, at.alias(f"{key}_place"), F.substring(key, at + 1, F.lit(1)).alias(f"{key}_lost"), rest.alias("rest")
-    )
+    """``key`` with the hash of every rest after losing one character, and that character's place; the
+    whole key has place -1."""
+    place = F.explode(F.sequence(F.lit(-1), F.length(key) - 1)).alias(f"{key}_place")
+    return names.select(key, place).select(key, f"{key}_place", F.xxhash64(_rest(key)).alias("rest"))
+
+
+def _rest(key: str) -> Column:
+    at = F.col(f"{key}_place")
+    return F.when(at < 0, F.col(key)).otherwise(F.concat(F.substring(key, F.lit(1), at), F.substring(key, at + 2, F.length(key))))
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -63,8 +65,9 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     a, b = F.col("wanted_place"), F.col("key_place")
     one_lost = (a < 0) != (b < 0)
     replaced = (a >= 0) & (a == b)
-    swapped = (a >= 0) & (b >= 0) & (F.abs(a - b) == 1) & (F.col("wanted_lost") == F.col("key_lost"))
-    near = _variants(left, "wanted").join(_variants(right, "key"), "rest").filter(one_lost | replaced | swapped)
+    swapped = (a >= 0) & (b >= 0) & (F.abs(a - b) == 1) & (F.substring("wanted", a + 1, F.lit(1)) == F.substring("key", b + 1, F.lit(1)))
+    near = _variants(left, "wanted").hint("merge").join(_variants(right, "key").hint("merge"), "rest")
+    near = near.filter((one_lost | replaced | swapped) & (_rest("wanted") == _rest("key")))
     return near.select("wanted", "key").filter("wanted != key").distinct()
 
 

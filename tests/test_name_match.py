@@ -63,3 +63,10 @@ def test_neighbour_swaps_and_one_name_for_many(spark):
         "MERCADO CENTRAL": (0, 2000, "00000000"), "MERACDO CENTRAL": (1, 2000, "00000000"),
         "MERADCO CENTRAL": (None, 0, None), "MERCADOCENTRAL": (1, 2000, "00000000"),
     }
+
+
+def test_rests_of_names_are_not_gathered(spark):
+    names = spark.createDataFrame([("PADARIA",), ("PADRIA",)], "key string")
+    pairs = name_match.one_edit_pairs(names.withColumnRenamed("key", "wanted"), names)
+    assert sorted(map(tuple, pairs.collect())) == [("PADARIA", "PADRIA"), ("PADRIA", "PADARIA")]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
