@@ -281,3 +281,15 @@ def test_append_shards_skips_damaged_pages(spark, scratch):
     appended, status = csv.append_shards(spark, scratch, rows.schema)
     assert appended.count() == 5000
     assert [r["ok"] for r in status.orderBy("ok").collect()] == [False, True]
+
+
+def test_archive_orders_the_documents_of_a_key(spark, scratch):
+    rows = [("07", "07a", '{"n":2}'), ("07", "07b", "{}"), ("07", "07a", '{"n":1}'), ("07", "07a", '{"n":2}')]
+    written = archives.write_archives(spark.createDataFrame(rows, "cnpj_prefix string, cnpj string, json string").repartition(3), scratch)
+    # Documents are shuffled once, when they are compressed.
+    assert written._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert "rangepartitioning" not in written._jdf.queryExecution().executedPlan().toString()
+    [archive] = written.collect()
+    with zipfile.ZipFile(archive["path"]) as zf:
+        found = [(i.filename, zf.read(i).decode()) for i in zf.infolist()]
+    assert found == [("07a.json", '{"n":1}'), ("07a.json", '{"n":2}'), ("07a.json", '{"n":2}'), ("07b.json", "{}")]
