@@ -22,6 +22,14 @@ from registrylake.session import stored
 
 #: Companies outside all rings are trimmed from the edges' ends while that leaves less than this share.
 _WORTH_TRIMMING = 0.7
+#: With more edges than this, no table of a join is gathered to be sent to every task.
+SENT_EDGES = 100_000
+
+
+def _side(table: DataFrame, edges: int) -> DataFrame:
+    """``table`` as one side of a join in a graph of so many edges. Every round has several joins, so even
+    tables below Spark's limit for sending them out would add up at its driver."""
+    return table.hint("merge") if edges > SENT_EDGES else table
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -29,7 +37,7 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     size = edges.count()
     while size:
         owned, owners = edges.select(F.col("owned").alias("owner")).distinct(), edges.select(F.col("owner").alias("owned")).distinct()
-        kept = edges.join(owned, "owner", "left_semi").join(owners, "owned", "left_semi")
+        kept = edges.join(_side(owned, size), "owner", "left_semi").join(_side(owners, size), "owned", "left_semi")
         edges = stored(kept.select("owner", "owned"), "ring-edges")
         before, size = size, edges.count()
         if size > before * _WORTH_TRIMMING:
@@ -40,10 +48,11 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 def _labelled(edges: DataFrame, salt: int) -> DataFrame:
     """``node, above, below``: the lowest-ranked company that reaches each and that each reaches."""
     nodes = edges.select(F.col("owner").alias("node")).union(edges.select("owned")).distinct()
+    size = edges.count()
     own = F.struct(F.xxhash64("node", F.lit(salt)).alias("rank"), "node")
     labels = stored(nodes.select("node", own.alias("above"), own.alias("below"), F.lit(True).alias("moved")), "ring-labels")
     while not labels.filter("moved").isEmpty():
-        known = labels.select("node", "above", "below")
+        known = _side(labels.select("node", "above", "below"), size)
         down = edges.join(known, edges["owner"] == known["node"]).select(F.col("owned").alias("node"), "above")
         up = edges.join(known, edges["owned"] == known["node"]).select(F.col("owner").alias("node"), "below")
         of_above = known.select(F.col("node").alias("label"), F.col("above").alias("further"))
@@ -64,17 +73,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``owner, owned``; ``component`` is the smallest member."""
     rest = _trimmed(stored(edges.select("owner", "owned").filter("owner != owned").distinct(), "ring-edges"))
     found = rest.select(F.col("owner").alias("node"), F.col("owned").alias("ring")).limit(0)
-    salt = 0
-    while not rest.isEmpty():
+    salt, most = 0, 0
+    while size := rest.count():
+        most = max(most, size)
         labels = _labelled(rest, salt)
         found = found.unionByName(labels.filter("above = below").select("node", F.col("above").alias("ring")))
         open_ = labels.filter("above != below")
-        owners, owned = (open_.toDF(side, f"{side}_above", f"{side}_below") for side in ("owner", "owned"))
+        owners, owned = (_side(open_.toDF(side, f"{side}_above", f"{side}_below"), size) for side in ("owner", "owned"))
         same = (F.col("owner_above") == F.col("owned_above")) & (F.col("owner_below") == F.col("owned_below"))
         rest = _trimmed(stored(rest.join(owners, "owner").join(owned, "owned").filter(same).select("owner", "owned"), "ring-edges"))
         salt += 1
     rings = found.groupBy("ring").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    return found.join(rings, "ring").select("node", "component", "members")
+    return found.join(_side(rings, most), "ring").select("node", "component", "members")
 
 
 def circular_ownership(socio: DataFrame) -> DataFrame:

@@ -66,3 +66,11 @@ def test_partner_rows(spark):
     socio = spark.createDataFrame(rows, "cnpj_basico string, identificador_socio string, cnpj_cpf_socio string")
     assert sorted(map(tuple, rings.circular_ownership(socio).collect())) == [("00000001", "00000001", 2), ("00000002", "00000001", 2)]
     assert rings.circular_ownership(socio.limit(0)).collect() == []
+
+
+def test_tables_of_large_graphs_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(rings, "SENT_EDGES", 1)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "a")], "owner string, owned string")
+    found = rings.strong_components(edges)
+    assert sorted(map(tuple, found.collect())) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
