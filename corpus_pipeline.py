@@ -26,9 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those without a letter, or far from every language, go."""
-    profiles = language.language_profiles(docs, F.lit(True))
-    least = language.least_score(docs, profiles)
-    found = language.identify_language(docs, profiles, out="_language")
+    profiles = language.language_profiles(docs, F.lit(True), documents=None)
+    found = stored(language.identify_language(docs, profiles, out="_language"), "corpus-identified")
+    least = language.least_score(found, found="_language")
     return found.filter((F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= least)).select(*docs.columns)
 
 

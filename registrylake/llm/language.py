@@ -61,15 +61,16 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame.groupby("gram", as_index=False)["n"].sum().assign(lang=lang)
 
 
-def language_profiles(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> Profiles:
+def language_profiles(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", documents: int | None = TRAINING_DOCUMENTS) -> Profiles:
     """Profile of each non-NULL ``lang`` among the ``usable`` rows. Languages with many different texts
-    are thinned to about ``documents`` of them by a hash; copies of a text count once."""
+    are thinned to about ``documents`` of them by a hash, or all are read if that is None; copies of a text
+    count once."""
     rows = docs.filter(usable & F.col(lang).isNotNull() & F.col(text).isNotNull())
     rows = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return {}
-    step = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(1, n // documents))])
+    step = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(1, n // documents) if documents else 1)])
     counts = (
         rows.filter(F.pmod("hash", step[F.col("lang")]) == 0)
         .groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
@@ -104,11 +105,9 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text", o
     return docs.withColumn(out, nearest(F.col(text)))
 
 
-def least_score(docs: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> float:
-    """Score below which a text is in none of the languages: half the mean score of about ``documents`` of
-    ``docs`` whose language is known. Random letters and unknown scripts fall below it; texts in a known
-    language stay well above, short ones too."""
-    known = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike("\\p{L}"))
-    step = max(1, known.count() // documents)
-    sample = known.filter(F.pmod(F.xxhash64(*docs.columns), F.lit(step)) == 0).select(text)
-    return (identify_language(sample, profiles, text, "found").agg(F.mean("found.score")).first()[0] or 0.0) / 2
+def least_score(identified: DataFrame, lang: str = "lang", found: str = "language") -> float:
+    """Score below which a text is in none of the languages: half the mean score of all ``identified`` documents
+    with a letter whose language is known. ``found`` is what :func:`identify_language` added. Random letters and
+    unknown scripts fall below it; texts in a known language stay well above, short ones too."""
+    known = identified.filter(F.col(lang).isNotNull() & (F.col(f"{found}.lang") != UNKNOWN))
+    return (known.agg(F.mean(f"{found}.score")).first()[0] or 0.0) / 2

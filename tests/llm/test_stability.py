@@ -110,3 +110,9 @@ def test_only_texts_in_no_language_leave_the_corpus(spark):
     kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == sorted(clean)
+
+
+def test_least_score_counts_every_known_document(spark):
+    rows = [("en", "en", 0.9), ("en", "en", 0.5), ("pt", "pt", 0.4), (None, "en", 0.1), ("en", "und", 0.0)]
+    found = spark.createDataFrame(rows, "lang string, found string, score double").selectExpr("lang", "struct(found as lang, score) as language")
+    assert abs(language.least_score(found) - 0.3) < 1e-12
