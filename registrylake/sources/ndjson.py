@@ -50,12 +50,17 @@ def read_ndjson(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     written compactly and every text is whitespace-normalised.
     """
     lines = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
-    parsed = lines.filter(text.is_json_object("value")).withColumn("line", F.try_parse_json("value"))
+    # Exploding an array of one keeps Spark from parsing again in each condition below.
+    parsed = F.struct(F.try_parse_json("value").alias("line"), F.get_json_object("value", "$").alias("whole"))
+    parsed = lines.select("value", F.explode(F.array(parsed)).alias("parsed")).select("value", "parsed.*").filter("line is not null")
+    # A compact line that equals its first value holds nothing else; any other line is looked at closely.
+    complete = (F.col("value").startswith("{") & (F.col("whole") == F.col("value"))) | text.is_json_object("value")
     wrapped = F.variant_get("line", "$.json_output", "variant")
-    docs = parsed.select("value", wrapped.isNotNull().alias("wrapped"), F.coalesce(wrapped, "line").alias("doc"))
+    docs = parsed.filter(complete).select("value", "whole", wrapped.isNotNull().alias("wrapped"), F.coalesce(wrapped, "line").alias("doc"))
     key = F.variant_get("doc", "$.cnpj", "variant")
     kept = docs.filter((F.schema_of_variant(key) == "STRING") & (F.try_variant_get("doc", "$.cnpj", "string") != ""))
+    compact = F.when(F.col("wrapped"), F.get_json_object("value", "$.json_output")).otherwise(F.col("whole"))
     return kept.select(
         text.collapse_whitespace(F.try_variant_get("doc", "$.cnpj", "string")).alias("cnpj"),
-        F.when(F.col("wrapped"), text.normalize_json("value", "$.json_output")).otherwise(text.normalize_json("value")).alias("json"),
+        text.collapse_json_whitespace(compact).alias("json"),
     )

@@ -6,12 +6,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from registrylake import schemas
+from registrylake.functions import text
 from registrylake.operators import documents
 from registrylake.plans import documents as doc_jobs
 from registrylake.sources import archives, csv, lake, links, ndjson
@@ -132,6 +134,21 @@ def test_ndjson_keeps_whole_documents_of_single_object_lines(spark, scratch):
     }
 
 
+def test_ndjson_lines_are_parsed_once(spark, scratch):
+    spark.createDataFrame([('{"cnpj":"1"}',)], "value string").write.text(os.path.join(scratch, "lines"))
+    plan = ndjson.read_ndjson(spark, os.path.join(scratch, "lines"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"parse_?json\(value#", plan, re.IGNORECASE)) == 1, plan
+
+
+def test_white_space_of_compact_json_is_collapsed_everywhere(spark):
+    spaces = [" ", "  ", *"\t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"]
+    values = [v for x in spaces for v in (f"a{x}b", f"{x}a", f"a{x}", f"é{x}{x}b", f'"{x}"')] + ["a–b", "a\\b", ""]
+    rows = [(json.dumps({"v": v}, ensure_ascii=False, separators=(",", ":")), v) for v in values]
+    frame = spark.createDataFrame(rows, "json string, v string")
+    got = frame.select("v", text.normalize_json("json").alias("json"), text.collapse_whitespace("v").alias("want")).collect()
+    assert [json.loads(r["json"])["v"] for r in got] == [r["want"] for r in got]
+
+
 def test_references_follow_the_standard_rules(spark):
     from urllib.parse import urljoin
 
