@@ -16,12 +16,13 @@ def write_ndjson(items: DataFrame, path: str) -> None:
     Rows are rebalanced on the prefix: each task writes into one prefix folder rather than
     one small file into every folder, and adaptive execution splits the partition of a
     prefix that holds a large share of the rows over several tasks (and merges small ones)
-    from the shuffle's measured sizes -- no sampling pass over the documents."""
+    from the shuffle's measured sizes -- no sampling pass over the documents. Files are compressed
+    with gzip, which readers of line-delimited JSON open as they are."""
     (
         items.select(F.col("json").alias("value"), PREFIX_COLUMN)
         .hint("rebalance", PREFIX_COLUMN)
         .write.mode("overwrite")
-        .option("compression", "none")
+        .option("compression", "gzip")
         .partitionBy(PREFIX_COLUMN)
         .text(path)
     )

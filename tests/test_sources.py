@@ -3,6 +3,7 @@ links, ZIP archives and unpacking, shard appending."""
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import json
 import os
@@ -149,6 +150,14 @@ def test_white_space_of_compact_json_is_collapsed_everywhere(spark):
     assert [json.loads(r["json"])["v"] for r in got] == [r["want"] for r in got]
 
 
+def test_ndjson_files_are_compressed(spark, scratch):
+    lines = [("07", f'{{"cnpj":"{n:014d}","razao_social":"EMPRESA"}}') for n in range(2000)]
+    ndjson.write_ndjson(spark.createDataFrame(lines, "cnpj_prefix string, json string"), f"{scratch}/nd")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/nd/cnpj_prefix=07/part-*"))
+    assert size < sum(len(line) for _, line in lines) / 4
+    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/nd").collect()) == [line for _, line in lines]
+
+
 def test_references_follow_the_standard_rules(spark):
     from urllib.parse import urljoin
 
