@@ -65,7 +65,13 @@ def add_month(history: str, month: str, snapshot: DataFrame) -> bool:
     if last is not None:
         before = _read(snapshot.sparkSession, [known[last]], snapshot.schema).filter("open").drop("open", "valid_to")
         rows = rows.unionByName(before.withColumn("held", F.lit(False)))
-    ranges = rows.groupBy(*columns).agg(F.min("valid_from").alias("since"), F.max("held").alias("open"))
+    # A row's texts are shuffled as one value: many short columns would take half as much space again.
+    texts = [f.name for f in snapshot.schema if f.dataType == T.StringType()]
+    others = [c for c in columns if c not in texts]
+    packed = rows.select(F.to_json(F.array(*texts).cast("array<string>")).alias("_texts"), *others, "valid_from", "held")
+    ranges = packed.groupBy("_texts", *others).agg(F.min("valid_from").alias("since"), F.max("held").alias("open"))
+    ranges = ranges.withColumn("_texts", F.from_json("_texts", "array<string>"))
+    ranges = ranges.select(*(F.col("_texts")[texts.index(c)].alias(c) if c in texts else c for c in columns), "since", "open")
     ended = F.add_months(_month_start(last), 1) if last else F.lit(None).cast("date")
     ranges.select(
         *columns, F.coalesce("since", start).alias("valid_from"), F.when(~F.col("open"), ended).alias("valid_to"), "open"
@@ -104,8 +110,10 @@ def changes_between(ranges: DataFrame, earlier: str, later: str, keys: list[str]
     """What differs between two months: one row per key with a row that held in only one of them, with
     ``change`` (``added``, ``removed`` or ``changed``) and the ``columns`` whose values differ."""
     columns = [c for c in ranges.columns if c not in RANGE]
-    # A row that vanished and came back has two ranges, but did not change.
     moved = ranges.withColumns({"_old": _held(earlier), "_new": _held(later)}).filter("_old != _new")
+    # Rows shuffled by key serve both groupings, so they move once.
+    moved = moved.repartition(*keys)
+    # A row that vanished and came back has two ranges, but did not change.
     moved = moved.groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).filter("_old != _new")
     began = F.col("_new")
     values = [c for c in columns if c not in keys]

@@ -85,3 +85,21 @@ def test_changes_between_months(spark, scratch):
         ("new value", "changed", ["w"]), ("gone", "removed", []), ("fresh", "added", []), ("two rows", "changed", ["v"]),
     ], key=str)
     assert history.changes_between(ranges, "2024-03", "2024-03", ["k"]).isEmpty()
+
+
+def test_changes_shuffle_the_rows_once(spark, scratch):
+    for month, value in (("2024-01", "1"), ("2024-02", "2")):
+        history.add_month(scratch, month, spark.createDataFrame([("a", value)], SCHEMA))
+    found = history.changes_between(history.read_history(spark, scratch, spark.createDataFrame([], SCHEMA).schema), "2024-01", "2024-02", ["k"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert as_rows(found) == [("a", "changed", ["v"])]
+
+
+def test_any_value_comes_back_unchanged(spark, scratch):
+    schema = "k string, n int, v string, d date"
+    rows = [("", None, None, day("2024-02-29")), (None, 1, "", None), ('a"\\,]', 2, "\x00\t\r\n\x85\u2028é–\U0001f600", None), (" x ", 2, "null", None)]
+    snapshot = spark.createDataFrame(rows, schema)
+    history.add_month(scratch, "2024-01", snapshot)
+    history.add_month(scratch, "2024-02", snapshot)
+    ranges = history.read_history(spark, scratch, snapshot.schema)
+    assert as_rows(ranges) == sorted([(*row, day("2024-01-01"), None) for row in rows], key=str)
