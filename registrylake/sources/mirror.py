@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +22,8 @@ from registrylake.sources import fs
 #: Archive entries that one task reads at a time.
 ENTRIES = 20_000
 _CHUNK = 1 << 20
+#: Bytes of an entry's header before its name.
+_HEADER = 30
 
 
 def check_archives(manifest: DataFrame, downloads: str) -> DataFrame:
@@ -52,22 +56,57 @@ def check_archives(manifest: DataFrame, downloads: str) -> DataFrame:
     return listed.mapInPandas(check, "path string, checksum string, status string, entries bigint")
 
 
+def entry_places(archives: DataFrame) -> DataFrame:
+    """Where the entries of the archives lie, as ``path, starts, sizes, sums`` for every ``ENTRIES`` of them:
+    positions of their headers, compressed sizes and checksums. Each directory is read once."""
+
+    def directory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for uri in batch["path"]:
+                filesystem, path = fs.resolve(uri)
+                with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as archive:
+                    entries = sorted((e.header_offset, e.compress_size, e.CRC) for e in archive.infolist())
+                for at in range(0, len(entries), ENTRIES):
+                    starts, sizes, sums = zip(*entries[at : at + ENTRIES])
+                    yield pd.DataFrame({"path": [uri], "starts": [starts], "sizes": [sizes], "sums": [sums]})
+
+    return archives.select("path").mapInPandas(directory, "path string, starts array<bigint>, sizes array<bigint>, sums array<bigint>")
+
+
+def _unpacked(block: bytes, at: int, size: int, checksum: int) -> str:
+    """Text of the entry whose header is at ``at`` in ``block``."""
+    method, name, extra = struct.unpack_from("<8xH16xHH", block, at)
+    first = at + _HEADER + name + extra
+    data = block[first : first + size]
+    if method == zipfile.ZIP_DEFLATED:
+        data = zlib.decompress(data, -15)
+    elif method != zipfile.ZIP_STORED:
+        raise NotImplementedError(f"compression method {method}")
+    if zlib.crc32(data) != checksum:
+        raise zipfile.BadZipFile("an entry differs from its checksum")
+    return data.decode()
+
+
 def read_documents(archives: DataFrame) -> DataFrame:
     """Every entry of the archives that are ``ok``, repeated ones included, with the document's fields as
-    columns. Large archives are read by several tasks, each from its own entry on."""
+    columns. Large archives are read by several tasks, each only where its own entries lie."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for uri, first in zip(batch["path"], batch["first"]):
+            for uri, starts, sizes, sums in batch.itertuples(index=False):
                 filesystem, path = fs.resolve(uri)
-                with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as archive:
-                    part = archive.infolist()[first : first + ENTRIES]
-                    for at in range(0, len(part), 1000):
-                        yield pd.DataFrame({"json": [archive.read(entry).decode() for entry in part[at : at + 1000]]})
+                with filesystem.open_input_file(path) as raw:
+                    for i in range(0, len(starts), 1000):
+                        part = [*zip(starts[i : i + 1000].tolist(), sizes[i : i + 1000].tolist(), sums[i : i + 1000].tolist())]
+                        first, (last, size, _) = part[0][0], part[-1]
+                        # A name and the extra field after a header have at most 65535 bytes each.
+                        block = raw.read_at(min(last + _HEADER + 2 * 0xFFFF + size, raw.size()) - first, first)
+                        yield pd.DataFrame({"json": [_unpacked(block, at - first, n, checksum) for at, n, checksum in part]})
 
     sound = archives.filter("status = 'ok' and entries > 0")
-    parts = sound.select("path", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("entries") - 1, F.lit(ENTRIES).cast("bigint"))).alias("first"))
-    documents = parts.repartition(max(1, parts.count())).mapInPandas(read, "json string")
+    found = sound.agg(F.count(F.lit(1)).alias("archives"), F.sum(F.ceil(F.col("entries") / ENTRIES)).alias("parts")).first()
+    places = entry_places(sound.repartition(max(1, found["archives"]))).repartition(max(1, found["parts"] or 0))
+    documents = places.mapInPandas(read, "json string")
     return documents.select(F.from_json("json", DOCUMENT_TYPE, {"mode": "FAILFAST"}).alias("doc")).select("doc.*")
 
 
